@@ -25,7 +25,7 @@ _TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.
 
 
 def _json_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path))
+    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
 def _report_struct(value: Column) -> Column:
