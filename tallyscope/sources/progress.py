@@ -21,7 +21,7 @@ REPORT_COLUMNS = [
     "query_id", "run_id", "batch_id", "ts", "num_input_rows", "trigger_ms", "state_operators",
 ]
 
-_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 
 def _json_type(v: Column, path: str) -> Column:
