@@ -143,3 +143,29 @@ def failed_queries_report(spark: SparkSession, folder: str) -> DataFrame:
     """Failed queries with reason, failure time, name and last progress."""
     events = read_table(spark, folder, "query_events")
     return P.failed_queries_report(events, L.query_status(events), _current(spark, folder))
+
+
+_STATUS_AND_REPORTS_SQL = _REPORTS_SQL + """,
+ev AS (SELECT DISTINCT ON (query_id, seq) * FROM query_events),
+setting AS (SELECT query_id, seq, CASE WHEN kind = 'query_started' THEN 1
+    WHEN kind = 'query_terminated' AND error IS NOT NULL THEN 2 ELSE 3 END AS code
+  FROM ev WHERE kind IN ('query_started', 'query_terminated')),
+qstatus AS (SELECT q.query_id, coalesce(arg_max(s.code, s.seq), 0) AS status_code
+  FROM (SELECT DISTINCT query_id FROM ev) q LEFT JOIN setting s USING (query_id) GROUP BY q.query_id)
+"""
+
+FAILED_QUERIES_REPORT_SQL = _STATUS_AND_REPORTS_SQL + """
+, term AS (SELECT query_id, arg_max_null(error, seq) AS reason, arg_max(ts, seq) AS failed_at
+           FROM ev WHERE kind = 'query_terminated' GROUP BY query_id),
+names AS (SELECT query_id, arg_max(query_name, seq) AS query_name FROM ev WHERE query_name IS NOT NULL GROUP BY query_id)
+SELECT q.query_id, n.query_name, t.reason, t.failed_at, l.batch_id AS last_batch_id, l.num_input_rows AS last_input_rows
+FROM qstatus q JOIN term t USING (query_id) LEFT JOIN names n USING (query_id) LEFT JOIN latest l USING (query_id)
+WHERE q.status_code = 2"""
+
+STALLED_QUERIES_SQL = _STATUS_AND_REPORTS_SQL + """
+, last AS (SELECT query_id, max(ts) AS last_report_ts FROM reports GROUP BY query_id)
+SELECT q.query_id, l.last_report_ts,
+  (epoch_us((SELECT max(ts) FROM reports)) - epoch_us(l.last_report_ts)) / 60000000.0 AS minutes_since
+FROM qstatus q LEFT JOIN last l USING (query_id)
+WHERE q.status_code = 1 AND (l.last_report_ts IS NULL
+  OR epoch_us(l.last_report_ts) < epoch_us((SELECT max(ts) FROM reports)) - 600000 * 1000)"""
