@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyscope.functions.metric_text import format_metric_line, metric_fields
+from tallyscope.functions.once import with_column_once
 
 
 def with_metric_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    return lines.withColumn("_m", metric_fields(value))
+    """``lines`` with the parsed fields in struct ``_m`` (``_m.valid`` tells good lines)."""
+    return with_column_once(lines, "_m", metric_fields(value))
 
 
 def parse_metric_lines(lines: DataFrame) -> DataFrame:

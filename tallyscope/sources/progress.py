@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyscope.functions.once import with_column_once
+
 STATE_OPERATOR = T.StructType([
     T.StructField("num_rows_total", T.LongType()),
     T.StructField("memory_used_bytes", T.LongType()),
@@ -72,7 +74,7 @@ def _report_struct(value: Column) -> Column:
 
 def with_parsed_reports(lines: DataFrame, value: str = "value") -> DataFrame:
     """``lines`` with a ``report`` struct column (``report.valid`` tells reports from junk)."""
-    return lines.withColumn("report", _report_struct(F.col(value)))
+    return with_column_once(lines, "report", _report_struct(F.col(value)))
 
 
 def parse_progress(lines: DataFrame) -> DataFrame:
