@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: str | Column) -> Column:
@@ -48,7 +49,7 @@ def token_count(value: str | Column = "value") -> Column:
 WORD_RUN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc_lower(values: pd.Series) -> pd.Series:
     """Unicode NFKC form, then default lower-casing. Spark has no built-in Unicode normaliser,
     so this one step runs in Python on Arrow batches; everything around it stays in the JVM."""
