@@ -173,3 +173,15 @@ def random_tokens(spark: SparkSession, folder: str, seed: int = 42, max_size: in
     """line_id, tokens: 0..max_size-1 reproducible base-36 tokens per distinct line."""
     ids = read_table(spark, folder, "text_lines").select("line_id").distinct()
     return G.random_tokens(ids, "line_id", max_size=max_size, seed=seed)
+
+
+# Prefix of generated load-test lines (a fixed four-word phrase); the line counter follows it.
+LOAD_TEST_PREFIX = "P: spark streaming test "
+
+
+def load_test_messages(spark: SparkSession, folder: str, prefix: str = LOAD_TEST_PREFIX, seed: int = 42,
+                       max_size: int = 10) -> DataFrame:
+    """line_id, value: a load-test feed line for every distinct delivered line id - the prefix,
+    the id as counter (no space after it), then 0..max_size-1 random base-36 tokens."""
+    ids = read_table(spark, folder, "text_lines").select("line_id").distinct()
+    return G.generate_messages(ids, "line_id", prefix, max_size=max_size, seed=seed).select("line_id", "value")
