@@ -65,3 +65,33 @@ def global_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank")
         .withColumn(rank_col, F.col("_offset") + local + 1)
         .drop("_pid", "_row", "_offset")
     )
+
+
+def with_previous(df: DataFrame, keys: list[str], order_col: str, cols: list[str], bucket: Column) -> DataFrame:
+    """``df`` with ``prev_<c>`` for ``order_col`` and each of ``cols``: the values of the previous
+    row of the same key in ``order_col`` order (NULL for a key's first row).
+
+    A plain ``lag`` over ``partitionBy(keys)`` sorts all rows of a key in one task. Here a key's
+    rows are cut into ranges by ``bucket`` (for example ``batch_id div 100000``); each range is
+    ordered in its own task, and the first row of a range takes the last row of the nearest
+    earlier non-empty range. That carry step works on one row per range, not per row. ``order_col``
+    must be unique within a key.
+    """
+    tracked = [order_col] + [c for c in cols if c != order_col]
+    staged = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
+    staged = staged.select("*", *[F.lag(c).over(within).alias(f"_lag_{c}") for c in tracked])
+    last = staged.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(*tracked), order_col).alias("_last"))
+    ranges = Window.partitionBy(*keys).orderBy("_bucket")
+    carry = last.select(*keys, "_bucket", F.lag("_last").over(ranges).alias("_carry"))
+    first_in_range = F.col(f"_s._lag_{order_col}").isNull()
+    s, c = staged.alias("_s"), carry.alias("_c")
+    # NULL keys group together, so they must join together too.
+    cond = F.col("_s._bucket") == F.col("_c._bucket")
+    for k in keys:
+        cond = cond & F.col(f"_s.{k}").eqNullSafe(F.col(f"_c.{k}"))
+    return s.join(c, cond, "left").select(
+        *[F.col(f"_s.{name}").alias(name) for name in df.columns],
+        *[F.when(first_in_range, F.col(f"_c._carry.{t}")).otherwise(F.col(f"_s._lag_{t}")).alias(f"prev_{t}")
+          for t in tracked],
+    )
