@@ -119,3 +119,36 @@ def test_published_progress_parses(spark, odd, stream_dirs):
     reports = parse_progress(log).collect()
     assert reports and all(r.query_id == str(q.id) for r in reports)
     assert sum(r.num_input_rows for r in reports) == lines.count()
+
+
+def test_text_folder_stream_and_generic_writer(spark, tmp_path):
+    from tallyscope.streaming.io import read_line_stream, write_stream
+
+    src = tmp_path / "text"
+    src.mkdir()
+    (src / "a.txt").write_text("a b a\nb c")
+    stream = read_line_stream(spark, "text", str(src))
+    counts = W.word_counts(stream)
+    q = write_stream(counts, "memory", "complete", None, str(tmp_path / "ck"), query_name="text_counts")
+    q.awaitTermination()
+    got = {r.word: r["count"] for r in spark.sql("SELECT * FROM text_counts").collect()}
+    assert got == {"a": 2, "b": 2, "c": 1}
+
+
+def test_load_test_stream(spark, tmp_path):
+    from tallyscope.streaming.io import load_test_stream, write_stream
+
+    import time
+
+    lines = load_test_stream(spark, rows_per_batch=20)
+    q = write_stream(lines, "memory", "append", "1 second", str(tmp_path / "ck"), query_name="feed")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.sql("SELECT count(*) FROM feed").first()[0] < 40:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    rows = spark.sql("SELECT * FROM feed").collect()
+    assert len(rows) >= 20
+    for r in rows:
+        assert r.value.startswith(f"P: spark streaming test {r.seq}")
