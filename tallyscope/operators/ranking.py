@@ -95,3 +95,26 @@ def with_previous(df: DataFrame, keys: list[str], order_col: str, cols: list[str
         *[F.when(first_in_range, F.col(f"_c._carry.{t}")).otherwise(F.col(f"_s._lag_{t}")).alias(f"prev_{t}")
           for t in tracked],
     )
+
+
+def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """``df`` with ``out_col`` = sum of ``value_col`` over all rows up to and including this one
+    in ``order_col`` order (``order_col`` unique).
+
+    A range-partitioned sort, a running sum inside each partition, and the totals of all
+    earlier partitions added as an offset: no window without a partition key. The sorted
+    rows are checkpointed so partition totals and rows come from one materialisation.
+    """
+    shared_dir(df.sparkSession)
+    ordered = df.orderBy(order_col).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    within = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    totals = ordered.groupBy("_pid").agg(F.sum(value_col).alias("_t"))
+    # One row per partition: the offsets table is as large as the partition count.
+    offsets = totals.select(
+        "_pid", F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset")
+    ).fillna(0, ["_offset"])
+    return (
+        ordered.join(F.broadcast(offsets), "_pid")
+        .withColumn(out_col, F.col("_offset") + F.sum(value_col).over(within))
+        .drop("_pid", "_offset")
+    )

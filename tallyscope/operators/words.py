@@ -7,12 +7,12 @@ each partition and reaches the final aggregate as one row per partition, not one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyscope.functions.timebuckets import floor_seconds
 from tallyscope.functions.tokens import normalized_words, split_tokens, token_count
-from tallyscope.operators.ranking import global_rank, top_n_per_group
+from tallyscope.operators.ranking import global_rank, running_sum, top_n_per_group
 
 BATCH_SECONDS = 5
 
@@ -86,7 +86,7 @@ def vocabulary_growth(lines: DataFrame, ts: str = "ts", value: str = "value",
     """batch_start, new_words, total_words: tokens first seen in each batch, running vocabulary.
 
     Each token's first batch is a min-aggregation (partial before the shuffle); the running
-    total is a cumulative sum over the batch list, which has one row per batch, not per token.
+    total is a distributed prefix sum over the batch list (one row per batch, not per token).
     """
     batched = with_batch_start(lines, ts, seconds)
     first_seen = (
@@ -97,13 +97,9 @@ def vocabulary_growth(lines: DataFrame, ts: str = "ts", value: str = "value",
         .agg(F.count(F.lit(1)).alias("new_words"))
     )
     batches = batched.select("batch_start").distinct()
-    # The running total runs over the batch list (one row per 5-second batch), not over tokens.
-    running = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        batches.join(first_seen, "batch_start", "left")
-        .fillna(0, ["new_words"])
-        .withColumn("total_words", F.sum("new_words").over(running))
-        .select("batch_start", "new_words", "total_words")
+    counted = batches.join(first_seen, "batch_start", "left").fillna(0, ["new_words"])
+    return running_sum(counted, "batch_start", "new_words", "total_words").select(
+        "batch_start", "new_words", F.col("total_words").cast("bigint").alias("total_words")
     )
 
 

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyscope.functions.status import app_event_code, query_event_code
+from tallyscope.functions.status import RUNNING, app_event_code, query_event_code
 from tallyscope.operators import metrics as M
 from tallyscope.operators import progress as P
 from tallyscope.operators import words as W
-from tallyscope.sources.metric_lines import parse_metric_lines, rejected_metric_lines
+from tallyscope.sources.metric_lines import format_metric_lines, parse_metric_lines, rejected_metric_lines
 from tallyscope.sources.progress import REPORT_COLUMNS, with_parsed_reports
 from tallyscope.streaming.sinks import for_each_epoch, write_epoch
 
@@ -47,7 +47,8 @@ def running_word_count(lines: DataFrame, output: str, checkpoint: str, trigger:
 
 
 def microbatch_word_count(lines: DataFrame, output: str, checkpoint: str, app_id: str = "microbatch_word_count",
-                          trigger: str | None = "5 seconds", preview: int = 10) -> StreamingQuery:
+                          trigger: str | None = "5 seconds", preview: int = 10,
+                          app_name: str = "wordapp") -> StreamingQuery:
     """Token counts per 5-second batch of arrival time, with a preview and health records.
 
     Each micro-batch writes its own partial counts per (batch_start, word) under
@@ -55,7 +56,9 @@ def microbatch_word_count(lines: DataFrame, output: str, checkpoint: str, app_id
     No window state is kept, so rows hours late still count and state does not grow.
     Each micro-batch also writes the first ``preview`` rows of every batch it touched
     (``output/preview``) and its own listener-style records (``output/batches`` and
-    ``output/batch_inputs``, one input stream 0), which the batch-health operators read.
+    ``output/batch_inputs``, one input stream 0), which the batch-health operators read, and
+    its gauges - status, last-batch records and process rate - as metric lines
+    (``output/gauges``).
     """
 
     def run(batch: DataFrame, epoch_id: int) -> None:
@@ -75,6 +78,16 @@ def microbatch_word_count(lines: DataFrame, output: str, checkpoint: str, app_id
         inputs = spark.createDataFrame([(app_id, epoch_id, 0, records)],
                                        "app_id string, batch_id bigint, stream_id int, num_records bigint")
         write_epoch(inputs, f"{output}/batch_inputs", epoch_id)
+        # Health gauges of this batch as plaintext metric lines for a metrics receiver.
+        delay = ended - submitted
+        rate = records / delay * 1000.0 if delay > 0 else 0.0
+        gauges = spark.createDataFrame(
+            [(f"{app_id}.driver.{app_name}.StreamingMetrics.streaming.{g}", float(v), ended)
+             for g, v in [("applicationStatus", RUNNING), ("lastCompletedBatch_records", records),
+                          ("lastCompletedBatch_processRate", rate)]],
+            "path string, value double, ended_ms bigint",
+        ).select("path", "value", F.timestamp_millis("ended_ms").alias("ts"))
+        write_epoch(format_metric_lines(gauges), f"{output}/gauges", epoch_id, fmt="text")
 
     writer = lines.select("ts", "value").writeStream.foreachBatch(for_each_epoch(run))
     return _start(writer, checkpoint, trigger)

@@ -47,3 +47,16 @@ def test_global_rank_is_dense_total_order(spark):
     order = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in order] == list(range(1, 3001))
     assert [(r.c, r.i) for r in order] == sorted(((r.c, r.i) for r in ranked), key=lambda t: (-t[0], t[1]))
+
+
+def test_running_sum_matches_cumulative_sum(spark):
+    rng = random.Random(8)
+    rows = [(i * 3 + rng.randint(0, 2), rng.randint(0, 9)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "o bigint, v bigint").repartition(7)
+    from tallyscope.operators.ranking import running_sum
+
+    got = {r.o: r.total for r in running_sum(df, "o", "v", "total").collect()}
+    acc = 0
+    for o, v in sorted(rows):
+        acc += v
+        assert got[o] == acc

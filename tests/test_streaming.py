@@ -152,3 +152,18 @@ def test_load_test_stream(spark, tmp_path):
     assert len(rows) >= 20
     for r in rows:
         assert r.value.startswith(f"P: spark streaming test {r.seq}")
+
+
+def test_microbatch_gauges_are_metric_lines(spark, odd, stream_dirs):
+    from tallyscope.operators.metrics import map_spark_metrics
+    from tallyscope.sources.metric_lines import parse_metric_lines
+
+    d = stream_dirs
+    land_in_parts(read_table(spark, odd, "text_lines"), d["landing"], 1, "line_id")
+    stream = read_parquet_stream(spark, f"{d['landing']}/*", "text_lines")
+    J.microbatch_word_count(stream, d["out"], d["checkpoint"], trigger=None).awaitTermination()
+    lines = spark.read.text(f"{d['out']}/gauges/epoch=*").withColumn("received_at", F.current_timestamp())
+    series = map_spark_metrics(parse_metric_lines(lines)).collect()
+    assert sorted(r.qty for r in series) == ["applicationStatus", "lastCompletedBatch_processRate",
+                                            "lastCompletedBatch_records"]
+    assert all(r.name == "streaming_metrics" and r.app_name == "wordapp" for r in series)
