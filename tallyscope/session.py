@@ -1,12 +1,14 @@
 """Session helpers: where jobs keep checkpoints and outputs.
 
 Jobs that write (checkpoints, output tables, stream state) put their files under the shared
-folder that the cluster names in ``spark.checkpoint.dir``. The library never falls back to a
-machine-local temporary folder: a job on a cluster must see the same folder from every executor.
+folder that the cluster names in ``spark.checkpoint.dir``. Only a local-mode session (one
+machine, executors are threads of one process) without that setting gets a fresh scratch
+folder; on a cluster a missing setting is an error, never a machine-local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,7 +18,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, shared by all executors.
 
     Reads ``SparkContext.getCheckpointDir()`` first (set by ``setCheckpointDir`` or by the
-    ``spark.checkpoint.dir`` setting), then the setting itself.
+    ``spark.checkpoint.dir`` setting), then the setting itself; a local-mode session with
+    neither gets a scratch folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -25,6 +28,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyscope-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; jobs that checkpoint or write outputs need a folder "
         "that every executor can reach"
