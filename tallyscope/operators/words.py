@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyscope.functions.timebuckets import floor_seconds
 from tallyscope.functions.tokens import normalized_words, split_tokens, token_count
 from tallyscope.operators.ranking import global_rank, running_sum, top_n_per_group
+from tallyscope.session import shared_dir
 
 BATCH_SECONDS = 5
 
@@ -28,10 +29,19 @@ def tokenize(lines: DataFrame, value: str = "value", keep: list[str] | None = No
     return lines.select(*keep, F.explode(split_tokens(value)).alias("word"))
 
 
-def word_counts(lines: DataFrame, value: str = "value", by: list[str] | None = None) -> DataFrame:
-    """``by`` columns, word, count: occurrences of each token over all lines."""
+def word_counts(lines: DataFrame, value: str = "value", by: list[str] | None = None,
+                checkpoint: bool = False) -> DataFrame:
+    """``by`` columns, word, count: occurrences of each token over all lines.
+
+    ``checkpoint=True`` writes the tokens to the shared checkpoint folder before counting,
+    cutting the lineage so a lost executor re-reads tokens instead of re-reading the input.
+    """
     by = by or []
-    return tokenize(lines, value, keep=by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
+    tokens = tokenize(lines, value, keep=by)
+    if checkpoint:
+        shared_dir(lines.sparkSession)
+        tokens = tokens.checkpoint(eager=False)
+    return tokens.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def rank_order(count: str = "count", word: str = "word") -> list[Column]:

@@ -21,7 +21,7 @@ from tallyscope.operators import progress as P
 from tallyscope.operators import words as W
 from tallyscope.sources.metric_lines import format_metric_lines, parse_metric_lines, rejected_metric_lines
 from tallyscope.sources.progress import REPORT_COLUMNS, with_parsed_reports
-from tallyscope.streaming.sinks import for_each_epoch, write_epoch
+from tallyscope.streaming.sinks import for_each_epoch, read_latest, write_epoch
 
 
 def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
@@ -31,21 +31,38 @@ def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
 
 
 def running_word_count(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = "10 seconds",
-                       query_name: str | None = None) -> StreamingQuery:
-    """Running count of every token since the query began; the complete result replaces the
-    table at ``output`` on every trigger. State holds one row per distinct token (use the
-    RocksDB state store for large vocabularies)."""
+                       query_name: str | None = None, output_mode: str = "complete") -> StreamingQuery:
+    """Running count of every token since the query began. State holds one row per distinct
+    token (use the RocksDB state store for large vocabularies).
+
+    ``complete``: the whole result replaces the table at ``output`` on every trigger.
+    ``update``: each trigger appends only the tokens whose count changed, as a changelog under
+    ``output`` whose newest row per token is the total (``read_running_counts``) - the
+    per-trigger write then grows with the batch, not with the vocabulary.
+    """
     counts = W.word_counts(lines)
-
-    def emit(result: DataFrame, epoch_id: int) -> None:
-        result.write.mode("overwrite").parquet(output)
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(emit)
+    if output_mode == "complete":
+        def emit(result: DataFrame, epoch_id: int) -> None:
+            result.write.mode("overwrite").parquet(output)
+    elif output_mode == "update":
+        def emit(result: DataFrame, epoch_id: int) -> None:
+            write_epoch(result, output, epoch_id)
+    else:
+        raise ValueError(f"output_mode must be 'complete' or 'update', not {output_mode!r}")
+
+    writer = counts.writeStream.outputMode(output_mode).foreachBatch(emit)
     if query_name:
         writer = writer.queryName(query_name)
     return _start(writer, checkpoint, trigger)
 
 
+def read_running_counts(spark: SparkSession, output: str, output_mode: str = "complete") -> DataFrame:
+    """word, count written by ``running_word_count`` in either output mode."""
+    if output_mode == "complete":
+        return spark.read.parquet(output)
+    return read_latest(spark, output, ["word"], ["epoch"]).select("word", "count")
+
+
 def microbatch_word_count(lines: DataFrame, output: str, checkpoint: str, app_id: str = "microbatch_word_count",
                           trigger: str | None = "5 seconds", preview: int = 10,
                           app_name: str = "wordapp") -> StreamingQuery:

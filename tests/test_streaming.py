@@ -167,3 +167,14 @@ def test_microbatch_gauges_are_metric_lines(spark, odd, stream_dirs):
     assert sorted(r.qty for r in series) == ["applicationStatus", "lastCompletedBatch_processRate",
                                             "lastCompletedBatch_records"]
     assert all(r.name == "streaming_metrics" and r.app_name == "wordapp" for r in series)
+
+
+def test_running_count_update_mode_survives_restart(spark, odd, stream_dirs):
+    lines = read_table(spark, odd, "text_lines")
+    land_in_parts(lines, stream_dirs["staging"], 3, "line_id")
+    d = stream_dirs
+    for wave in range(3):
+        _wave(spark, d["staging"], d["landing"], wave)
+        stream = read_parquet_stream(spark, f"{d['landing']}/*", "text_lines", max_files_per_trigger=1)
+        J.running_word_count(stream, d["out"], d["checkpoint"], trigger=None, output_mode="update").awaitTermination()
+    assert same_rows(J.read_running_counts(spark, d["out"], "update"), W.word_counts(lines))

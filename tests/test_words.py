@@ -82,3 +82,10 @@ def test_line_stats_blank_lines(spark):
     f = got["f"]
     assert (f.lines, f.null_lines, f.blank_lines, f.tokens, f.files, f.max_chars) == (4, 1, 2, 3, 2, 3)
     assert got["g"].max_chars is None and got["g"].tokens == 0
+
+
+def test_checkpointed_counts_equal_plain_counts(spark, odd):
+    lines = read_table(spark, odd, "text_lines")
+    a = W.word_counts(lines, checkpoint=True)
+    b = W.word_counts(lines)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
