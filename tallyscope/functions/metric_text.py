@@ -18,29 +18,38 @@ MAX_EPOCH_SECONDS = 253402300799
 LARGEST_EXACT_INTEGER = 2**53
 
 
-def metric_fields(line: str | Column = "value") -> Column:
-    """STRUCT<path, value DOUBLE, epoch BIGINT, valid BOOLEAN> of one line."""
+def metric_parts(line: str | Column = "value") -> dict[str, Column]:
+    """The pieces of a line, each to be computed once: fields, number and epoch (NULL when the
+    text is not of that form)."""
     v = F.col(line) if isinstance(line, str) else line
     parts = F.split(v, " ", -1)
+    num_text = F.get(F.col("_mf_parts"), 1)
+    epoch_text = F.get(F.col("_mf_parts"), 2)
+    return {
+        "_mf_parts": parts,
+        "_mf_number": F.when(num_text.rlike(NUMBER_PATTERN), num_text.try_cast("double")),
+        "_mf_epoch": F.when(epoch_text.rlike(INTEGER_PATTERN), epoch_text.try_cast("decimal(38,0)")),
+    }
+
+
+def metric_fields_from_parts() -> Column:
+    """STRUCT<path, value DOUBLE, epoch BIGINT, valid BOOLEAN> from the columns of ``metric_parts``."""
+    parts, number, epoch = F.col("_mf_parts"), F.col("_mf_number"), F.col("_mf_epoch")
     path = F.get(parts, 0)
-    num_text = F.get(parts, 1)
-    epoch_text = F.get(parts, 2)
-    number = F.when(num_text.rlike(NUMBER_PATTERN), num_text.try_cast("double"))
-    epoch_dec = F.when(epoch_text.rlike(INTEGER_PATTERN), epoch_text.try_cast("decimal(38,0)"))
     valid = (
-        v.isNotNull()
+        parts.isNotNull()
         & (F.size(parts) == 3)
         & (F.length(path) > 0)
         & number.isNotNull()
         & ~F.isnan(number)
         & (F.abs(number) != F.lit(float("inf")))
-        & epoch_dec.isNotNull()
-        & epoch_dec.between(0, MAX_EPOCH_SECONDS)
+        & epoch.isNotNull()
+        & epoch.between(0, MAX_EPOCH_SECONDS)
     )
     return F.struct(
         path.alias("path"),
         number.alias("value"),
-        epoch_dec.cast("bigint").alias("epoch"),
+        epoch.cast("bigint").alias("epoch"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
     )
 
