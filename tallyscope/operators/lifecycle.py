@@ -9,10 +9,19 @@ so it gives the same answer as a sequential fold whatever the row order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyscope.functions.status import app_event_code, query_event_code, status_name
+from tallyscope.operators.ranking import with_previous
+
+# Event sequence numbers per ordering range when finding the previous status change.
+EVENTS_PER_RANGE = 1_000_000
+
+
+def label_status(df: DataFrame, code: str = "status_code") -> DataFrame:
+    """``df`` with ``status``, the name of its status code (UNKNOWN for NULL or out of range)."""
+    return df.withColumn("status", status_name(code))
 
 
 def _latest_code(code, seq: str = "seq"):
@@ -98,17 +107,19 @@ def application_spans(app_events: DataFrame) -> DataFrame:
 def _status_setting_query_events(query_events: DataFrame) -> DataFrame:
     """Distinct status-setting events with the code each sets and the code before it.
 
-    Only started/terminated events set a status, so the window below sorts a query's
-    lifecycle changes, not its (far more numerous) progress events.
+    Only started/terminated events set a status, so only a query's lifecycle changes are
+    ordered, not its (far more numerous) progress events, and they are ordered range by range
+    of ``seq``.
     """
     events = (
         query_events.withColumn("status_code", query_event_code())
         .where(F.col("status_code").isNotNull())
         .dropDuplicates(["query_id", "seq"])
     )
-    order = Window.partitionBy("query_id").orderBy("seq")
-    return events.withColumn(
-        "previous_code", F.coalesce(F.lag("status_code").over(order), F.lit(0)).cast("int")
+    bucket = F.floor(F.col("seq") / EVENTS_PER_RANGE)
+    with_prev = with_previous(events, ["query_id"], "seq", ["status_code"], bucket)
+    return with_prev.withColumn("previous_code", F.coalesce("prev_status_code", F.lit(0)).cast("int")).drop(
+        "prev_seq", "prev_status_code"
     )
 
 

@@ -173,3 +173,9 @@ def test_metric_line_validity(spark):
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     valid = [r.path + " " + str(r.value) for r in parse_metric_lines(df).collect()]
     assert valid == ["a.b 1.0", "a.b -1500.0", "a.b 0.5"]
+
+
+def test_label_status_names_codes(spark):
+    df = spark.createDataFrame([(c,) for c in [0, 1, 2, 3, 4, 5, 6, -1, None]], "status_code int")
+    got = [r.status for r in L.label_status(df).collect()]
+    assert got == ["WAITING", "RUNNING", "FAILED", "FINISHED", "KILLED", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN"]
