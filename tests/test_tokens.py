@@ -14,7 +14,7 @@ from tallyscope.operators import words as W
 
 
 def jvm_split(line: str | None) -> list[str]:
-    """Brute-force reference: split on every space, drop trailing empty tokens, '' -> ['']."""
+    """Brute-force split: split on every space, drop trailing empty tokens, '' -> ['']."""
     if line is None:
         return []
     if line == "":
