@@ -26,27 +26,26 @@ REPORT_COLUMNS = [
 _TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 
-def _json_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+# Fields whose JSON type decides whether a line is a report: (JSON path, staged column, type).
+_CHECKED_FIELDS = [
+    ("$.id", "_pr_id", "STRING"),
+    ("$.batchId", "_pr_batch", "BIGINT"),
+    ("$.numInputRows", "_pr_rows", "BIGINT"),
+    ("$.timestamp", "_pr_ts", "STRING"),
+]
+_STAGED = ["_pr_v", *[c for _, c, _ in _CHECKED_FIELDS]]
 
 
-def _report_struct(value: Column) -> Column:
-    """STRUCT of the typed report fields, plus ``valid``."""
-    text = F.trim(value)
-    v = F.try_parse_json(value)
-    ts_text = F.try_variant_get(v, "$.timestamp", "string")
+def _report_struct() -> Column:
+    """STRUCT of the typed report fields, plus ``valid``, from the staged VARIANT columns."""
+    v = F.col("_pr_v")
+    text = F.trim(F.col("_pr_text"))
+    ts_text = F.try_variant_get(F.col("_pr_ts"), "$", "string")
     ts = F.try_to_timestamp(F.regexp_replace(ts_text, "Z$", "+00:00"))
-    valid = (
-        text.startswith("{")
-        & text.endswith("}")
-        & v.isNotNull()
-        & (_json_type(v, "$.id") == "STRING")
-        & (_json_type(v, "$.batchId") == "BIGINT")
-        & (_json_type(v, "$.numInputRows") == "BIGINT")
-        & (_json_type(v, "$.timestamp") == "STRING")
-        & ts_text.rlike(_TIMESTAMP_PATTERN)
-        & ts.isNotNull()
-    )
+    valid = text.startswith("{") & text.endswith("}") & v.isNotNull()
+    for _, col, json_type in _CHECKED_FIELDS:
+        valid = valid & (F.schema_of_variant(F.col(col)) == json_type)
+    valid = valid & ts_text.rlike(_TIMESTAMP_PATTERN) & ts.isNotNull()
     operators = F.try_variant_get(
         v, "$.stateOperators", "array<struct<numRowsTotal: bigint, memoryUsedBytes: bigint>>"
     )
@@ -62,19 +61,25 @@ def _report_struct(value: Column) -> Column:
     )
     return F.struct(
         F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.try_variant_get(v, "$.id", "string").alias("query_id"),
+        F.try_variant_get(F.col("_pr_id"), "$", "string").alias("query_id"),
         F.try_variant_get(v, "$.runId", "string").alias("run_id"),
-        F.try_variant_get(v, "$.batchId", "bigint").alias("batch_id"),
+        F.try_variant_get(F.col("_pr_batch"), "$", "bigint").alias("batch_id"),
         F.date_trunc("millisecond", ts).alias("ts"),
-        F.try_variant_get(v, "$.numInputRows", "bigint").alias("num_input_rows"),
+        F.try_variant_get(F.col("_pr_rows"), "$", "bigint").alias("num_input_rows"),
         F.try_variant_get(v, "$.durationMs.triggerExecution", "bigint").alias("trigger_ms"),
         operators.alias("state_operators"),
     )
 
 
 def with_parsed_reports(lines: DataFrame, value: str = "value") -> DataFrame:
-    """``lines`` with a ``report`` struct column (``report.valid`` tells reports from junk)."""
-    return with_column_once(lines, "report", _report_struct(F.col(value)))
+    """``lines`` with a ``report`` struct column (``report.valid`` tells reports from junk).
+
+    Each line is parsed once into a VARIANT and each checked field is looked up once; the
+    type test and the typed value both come from that lookup."""
+    staged = lines.withColumn("_pr_text", F.col(value)).withColumn("_pr_v", F.try_parse_json(F.col(value)))
+    staged = staged.withColumns({col: F.try_variant_get(F.col("_pr_v"), path, "variant")
+                                 for path, col, _ in _CHECKED_FIELDS})
+    return with_column_once(staged, "report", _report_struct()).drop("_pr_text", *_STAGED)
 
 
 def parse_progress(lines: DataFrame) -> DataFrame:
