@@ -146,3 +146,27 @@ def query_restarts(query_events: DataFrame) -> DataFrame:
     return all_queries.join(per_query, "query_id", "left").fillna(
         0, ["starts", "failures", "clean_stops", "restarts_after_failure"]
     )
+
+
+def query_runs(query_events: DataFrame) -> DataFrame:
+    """One row per run of each query: when it started and ended, how it ended, and its error.
+
+    outcome is the status of the run's last status-setting event (RUNNING while it has not
+    terminated); duration_s is NULL while the run has not both started and ended."""
+    events = query_events.dropDuplicates(["query_id", "seq"])
+    code = query_event_code()
+    started = F.col("kind") == "query_started"
+    terminated = F.col("kind") == "query_terminated"
+    runs = events.groupBy("query_id", "run_id").agg(
+        F.min(F.when(started, F.col("ts"))).alias("started_at"),
+        F.max(F.when(terminated, F.col("ts"))).alias("ended_at"),
+        F.max_by(code, F.when(code.isNotNull(), F.col("seq"))).alias("_code"),
+        F.max_by(F.when(terminated, F.col("error")), F.when(terminated, F.col("seq"))).alias("error"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    outcome = F.coalesce(F.col("_code"), F.lit(0)).cast("int")
+    duration = (F.unix_micros("ended_at") - F.unix_micros("started_at")).cast("double") / F.lit(1e6)
+    return runs.select(
+        "query_id", "run_id", "started_at", "ended_at", status_name(outcome).alias("outcome"), "error",
+        "events", duration.alias("duration_s"),
+    )

@@ -166,3 +166,14 @@ def heavy_hitters(lines: DataFrame, value: str = "value", phi: float = 0.001,
     return counts.where(F.col("count") >= F.lit(phi) * total).select(
         "word", F.col("count").alias("est_count")
     )
+
+
+def duplicate_deliveries(lines: DataFrame, feed: str = "feed", line_id: str = "line_id") -> DataFrame:
+    """Per feed: delivered rows, distinct deliveries (line ids), redelivered copies and their
+    share of rows - the volume a deduplicating landing job removes."""
+    per_id = lines.groupBy(feed, line_id).agg(F.count(F.lit(1)).alias("_n"))
+    return per_id.groupBy(feed).agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("copies"),
+    ).withColumn("copy_share", F.col("copies") / F.col("rows"))

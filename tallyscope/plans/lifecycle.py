@@ -129,3 +129,22 @@ SELECT q.query_id, CAST(count(*) FILTER (WHERE code = 1) AS BIGINT) AS starts,
   CAST(count(*) FILTER (WHERE code = 3) AS BIGINT) AS clean_stops,
   CAST(count(*) FILTER (WHERE code = 1 AND prev = 2) AS BIGINT) AS restarts_after_failure
 FROM (SELECT DISTINCT query_id FROM ev) q LEFT JOIN s USING (query_id) GROUP BY q.query_id"""
+
+
+def query_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per query run: start, end, outcome, error, events and duration."""
+    return L.query_runs(read_table(spark, folder, "query_events"))
+
+
+QUERY_RUNS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (query_id, seq) * FROM query_events),
+coded AS (SELECT *, CASE WHEN kind = 'query_started' THEN 1 WHEN kind = 'query_terminated' AND error IS NOT NULL THEN 2
+    WHEN kind = 'query_terminated' THEN 3 END AS code FROM ev)
+SELECT query_id, run_id,
+  min(ts) FILTER (WHERE kind = 'query_started') AS started_at,
+  max(ts) FILTER (WHERE kind = 'query_terminated') AS ended_at,
+  ['WAITING','RUNNING','FAILED','FINISHED','KILLED','UNKNOWN'][coalesce(arg_max(code, seq) FILTER (WHERE code IS NOT NULL), 0) + 1] AS outcome,
+  arg_max_null(error, seq) FILTER (WHERE kind = 'query_terminated') AS error,
+  CAST(count(*) AS BIGINT) AS events,
+  (epoch_us(max(ts) FILTER (WHERE kind = 'query_terminated')) - epoch_us(min(ts) FILTER (WHERE kind = 'query_started'))) / 1e6 AS duration_s
+FROM coded GROUP BY query_id, run_id"""

@@ -184,3 +184,14 @@ def load_test_messages(spark: SparkSession, folder: str, prefix: str = LOAD_TEST
     the id as counter (no space after it), then 0..max_size-1 random base-36 tokens."""
     ids = read_table(spark, folder, "text_lines").select("line_id").distinct()
     return G.generate_messages(ids, "line_id", prefix, max_size=max_size, seed=seed).select("line_id", "value")
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: rows, distinct deliveries, redelivered copies and their share."""
+    return W.duplicate_deliveries(_lines(spark, folder, "feed", "line_id"))
+
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT feed, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS deliveries,
+  CAST(sum(n - 1) AS BIGINT) AS copies, sum(n - 1) / sum(n) AS copy_share
+FROM (SELECT feed, line_id, count(*) AS n FROM text_lines GROUP BY feed, line_id) GROUP BY feed"""
