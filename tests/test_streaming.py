@@ -178,3 +178,29 @@ def test_running_count_update_mode_survives_restart(spark, odd, stream_dirs):
         stream = read_parquet_stream(spark, f"{d['landing']}/*", "text_lines", max_files_per_trigger=1)
         J.running_word_count(stream, d["out"], d["checkpoint"], trigger=None, output_mode="update").awaitTermination()
     assert same_rows(J.read_running_counts(spark, d["out"], "update"), W.word_counts(lines))
+
+
+def test_watermark_drops_late_rows_and_emits_closed_windows(spark, tmp_path):
+    import datetime
+
+    t0 = datetime.datetime(2026, 3, 2, 12, 0, 0, tzinfo=datetime.timezone.utc)
+    schema = "line_id bigint, feed string, file_name string, line_no int, ts timestamp, value string"
+
+    def rows(start_id, offsets_s, word):
+        return [(start_id + i, "f", "x", 1, t0 + datetime.timedelta(seconds=s), word) for i, s in enumerate(offsets_s)]
+
+    waves = [
+        rows(0, [0, 1, 7, 12, 60], "a"),          # on time
+        rows(100, [3600, 3601], "b"),              # an hour later: moves the watermark past wave 1
+        rows(200, [2, 8], "late") + rows(300, [3602], "b"),  # behind the watermark, and one more on time
+    ]
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i, wave in enumerate(waves):
+        spark.createDataFrame(wave, schema).coalesce(1).write.parquet(f"{landing}/wave-{i}")
+        stream = read_parquet_stream(spark, f"{landing}/*", "text_lines")
+        J.windowed_word_counts(stream, out, ck, delay="10 minutes", trigger=None).awaitTermination()
+    counts = {(r.word, int((r.batch_start.astimezone(datetime.timezone.utc) - t0).total_seconds())): r["count"]
+              for r in spark.read.parquet(out).collect()}
+    # Wave 1's windows closed once and were written once; "late" arrived after they closed;
+    # the windows of "b" are still open, so append mode holds them back.
+    assert counts == {("a", 0): 2, ("a", 5): 1, ("a", 10): 1, ("a", 60): 1}
