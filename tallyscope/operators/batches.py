@@ -35,13 +35,17 @@ def registered_streams(input_streams: DataFrame) -> DataFrame:
 
 
 def last_completed_batch(batches: DataFrame) -> DataFrame:
-    """The completed batch with the largest batch_id of each app, with all its columns."""
-    latest = F.max(F.struct(*[F.col(c) for c in BATCH_COLUMNS[1:]])).alias("_b")
+    """The completed batch with the largest batch_id of each app, with all its columns.
+
+    batch_id is unique within an app (repeated rows are copies), so one ``max_by`` per numeric
+    column picks the same batch, and the aggregation stays a hash aggregation."""
     return (
         batches.where(F.col("ended_ms").isNotNull())
         .groupBy("app_id")
-        .agg(latest)
-        .select("app_id", *[F.col(f"_b.{c}").alias(c) for c in BATCH_COLUMNS[1:]])
+        .agg(
+            F.max("batch_id").alias("batch_id"),
+            *[F.max_by(c, "batch_id").alias(c) for c in BATCH_COLUMNS[2:]],
+        )
     )
 
 
