@@ -204,3 +204,30 @@ def test_watermark_drops_late_rows_and_emits_closed_windows(spark, tmp_path):
     # Wave 1's windows closed once and were written once; "late" arrived after they closed;
     # the windows of "b" are still open, so append mode holds them back.
     assert counts == {("a", 0): 2, ("a", 5): 1, ("a", 10): 1, ("a", 60): 1}
+
+
+def test_metric_relabel_stream_survives_restart(spark, odd, stream_dirs):
+    from tallyscope.operators.metrics import map_spark_metrics
+    from tallyscope.sources.metric_lines import parse_metric_lines, rejected_metric_lines
+    from tallyscope.streaming.sinks import read_epochs
+
+    lines = read_table(spark, odd, "metric_lines")
+    land_in_parts(lines, stream_dirs["staging"], 2, "received_at")
+    d = stream_dirs
+    for wave in range(2):
+        _wave(spark, d["staging"], d["landing"], wave)
+        stream = read_parquet_stream(spark, f"{d['landing']}/*", "metric_lines")
+        J.stream_metric_relabel(stream, d["out"], f"{d['out']}-bad", d["checkpoint"], trigger=None).awaitTermination()
+    assert same_rows(read_epochs(spark, d["out"]).drop("epoch"), map_spark_metrics(parse_metric_lines(lines)))
+    assert same_rows(read_epochs(spark, f"{d['out']}-bad").drop("epoch"), rejected_metric_lines(lines))
+
+
+def test_app_status_table_in_any_arrival_order(spark, odd, stream_dirs):
+    events = read_table(spark, odd, "app_events")
+    land_in_parts(events, stream_dirs["staging"], 3, "ts_ms")
+    d = stream_dirs
+    for wave in (1, 2, 0):
+        _wave(spark, d["staging"], d["landing"], wave)
+        stream = read_parquet_stream(spark, f"{d['landing']}/*", "app_events")
+        J.stream_app_status(stream, d["out"], d["checkpoint"], trigger=None).awaitTermination()
+    assert same_rows(S.read_status_table(spark, d["out"], "app_id"), L.app_status(events))
