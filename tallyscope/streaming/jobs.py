@@ -35,7 +35,8 @@ def running_word_count(lines: DataFrame, output: str, checkpoint: str, trigger:
     """Running count of every token since the query began. State holds one row per distinct
     token (use the RocksDB state store for large vocabularies).
 
-    ``complete``: the whole result replaces the table at ``output`` on every trigger.
+    ``complete``: the whole result replaces the table at ``output`` on every trigger (a replayed
+    trigger rewrites it; readers during a rewrite can see it incomplete).
     ``update``: each trigger appends only the tokens whose count changed, as a changelog under
     ``output`` whose newest row per token is the total (``read_running_counts``) - the
     per-trigger write then grows with the batch, not with the vocabulary.
