@@ -22,7 +22,8 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 _REPORTS_SQL = """
 WITH parsed AS (
   SELECT logged_at, source_file, value,
-    CASE WHEN json_valid(value) AND trim(value) LIKE '{%}' THEN CAST(value AS JSON) END AS j FROM progress_log),
+    CASE WHEN json_valid(value) AND trim(value, ' ' || chr(9) || chr(10) || chr(13)) LIKE '{%}'
+      THEN CAST(value AS JSON) END AS j FROM progress_log),
 reports AS (
   SELECT logged_at, j->>'$.id' AS query_id, j->>'$.runId' AS run_id, CAST(j->>'$.batchId' AS BIGINT) AS batch_id,
     CAST(strptime(j->>'$.timestamp', '%Y-%m-%dT%H:%M:%S.%gZ') AS TIMESTAMPTZ) AS ts,

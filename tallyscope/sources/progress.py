@@ -39,7 +39,8 @@ _STAGED = ["_pr_v", *[c for _, c, _ in _CHECKED_FIELDS]]
 def _report_struct() -> Column:
     """STRUCT of the typed report fields, plus ``valid``, from the staged VARIANT columns."""
     v = F.col("_pr_v")
-    text = F.trim(F.col("_pr_text"))
+    # JSON allows space, tab, line feed and carriage return around the object.
+    text = F.regexp_replace(F.col("_pr_text"), r"^[ \t\n\r]+|[ \t\n\r]+\z", "")
     ts_text = F.try_variant_get(F.col("_pr_ts"), "$", "string")
     ts = F.try_to_timestamp(F.regexp_replace(ts_text, "Z$", "+00:00"))
     valid = text.startswith("{") & text.endswith("}") & v.isNotNull()

@@ -179,3 +179,21 @@ def test_label_status_names_codes(spark):
     df = spark.createDataFrame([(c,) for c in [0, 1, 2, 3, 4, 5, 6, -1, None]], "status_code int")
     got = [r.status for r in L.label_status(df).collect()]
     assert got == ["WAITING", "RUNNING", "FAILED", "FINISHED", "KILLED", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN"]
+
+
+def test_report_validity(spark):
+    import datetime
+
+    from tallyscope.sources.progress import rejected_progress_lines
+
+    good = '{"id":"q","batchId":1,"timestamp":"2026-03-02T00:00:00.000Z","numInputRows":3}'
+    # Made-up log lines for the test: one valid report in several wrappings and broken variants.
+    values = [good, "\t" + good + "\r\n", good.replace('"q"', "5"), good.replace(":1,", ":1.5,"),
+              good.replace('"numInputRows":3', '"numInputRows":"3"'), good[:-5], good + " tail", "[" + good + "]",
+              good.replace("00.000Z", "00.000+01:00"), "", "INFO progress made"]
+    at = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    lines = spark.createDataFrame([(at, "f", v) for v in values], "logged_at timestamp, source_file string, value string")
+    parsed = parse_progress(lines).collect()
+    assert len(parsed) == 2 and all(r.query_id == "q" and r.batch_id == 1 and r.num_input_rows == 3 for r in parsed)
+    assert parsed[0].state_operators == [] and parsed[0].trigger_ms is None
+    assert rejected_progress_lines(lines).count() == len(values) - 2
