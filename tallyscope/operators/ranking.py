@@ -1,9 +1,9 @@
 """Ranking helpers that stay distributed.
 
-* ``top_n_per_group`` ranks within groups without sending a whole group to one task: rows are
-  first cut to the top ``n`` of each (group, salt) slice, then the final ranking runs over at
-  most ``salt_buckets * n`` rows per group. A hot group of a third of all rows is therefore
-  spread over ``salt_buckets`` tasks.
+* ``top_n_per_group`` ranks within groups without sending a whole group to one task: each
+  input partition first keeps its top ``n`` per group (Spark's partial group limit, or a salted
+  first cut for large ``n``), so a hot group of a third of all rows is cut down before the
+  shuffle.
 * ``global_rank`` numbers all rows in a total order with a range-partitioned sort plus
   per-partition offsets, the DataFrame form of ``zipWithIndex``; no window without a partition
   key, so no single-task sort.
@@ -28,11 +28,13 @@ def top_n_per_group(
 ) -> DataFrame:
     """Rows ranked 1..n within each group by ``order_cols`` (a total order), with ``rank_col``.
 
-    ``salt_cols`` spread a group over ``salt_buckets`` slices for the first cut; rows that tie
-    on the full order would be ranked arbitrarily, so the order must be total.
+    Spark plans ``row_number() <= n`` as a partial group limit on each input partition before
+    the shuffle (``WindowGroupLimit``), so a hot group reaches its final task as at most ``n``
+    rows per input partition. Above the optimizer's group-limit threshold that does not
+    happen, so ``salt_cols`` then spread a group over ``salt_buckets`` slices for a first cut.
     """
-    salt_cols = salt_cols or []
-    if salt_cols:
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if salt_cols and n > threshold:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salt_buckets))
         slice_window = Window.partitionBy(*group_cols, salt).orderBy(*order_cols)
         df = df.withColumn("_pre", F.row_number().over(slice_window)).where(F.col("_pre") <= n).drop("_pre")

@@ -33,11 +33,12 @@ def test_top_n_per_group_with_salt(spark):
     rows = [(g, i, rng.randint(0, 50)) for g in range(3) for i in range(400)]
     df = spark.createDataFrame(rows, "g int, i int, score int")
     order = [F.col("score").desc(), F.col("i").asc()]
-    got = top_n_per_group(df, ["g"], order, 7, salt_cols=["i"], salt_buckets=16)
-    want = {g: sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:7] for g in range(3)}
-    for r in got.collect():
-        assert want[r.g][r["rank"] - 1] == (r.g, r.i, r.score)
-    assert got.count() == 21
+    for n in (7, 1500):  # within and above the optimizer's group-limit threshold
+        got = top_n_per_group(df, ["g"], order, n, salt_cols=["i"], salt_buckets=16)
+        want = {g: sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:n] for g in range(3)}
+        for r in got.collect():
+            assert want[r.g][r["rank"] - 1] == (r.g, r.i, r.score)
+        assert got.count() == sum(len(v) for v in want.values())
 
 
 def test_global_rank_is_dense_total_order(spark):
