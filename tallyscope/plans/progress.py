@@ -67,7 +67,7 @@ EXCEPT ALL SELECT p.logged_at, p.source_file, p.value FROM parsed p
 
 def last_input_rows(spark: SparkSession, folder: str) -> DataFrame:
     """query_id, input_rows of its latest current report."""
-    return P.last_input_rows(_current(spark, folder))
+    return P.last_input_rows(_reports(spark, folder))
 
 
 LAST_INPUT_ROWS_SQL = _REPORTS_SQL + "SELECT query_id, num_input_rows AS input_rows FROM latest"
@@ -75,7 +75,7 @@ LAST_INPUT_ROWS_SQL = _REPORTS_SQL + "SELECT query_id, num_input_rows AS input_r
 
 def state_size(spark: SparkSession, folder: str) -> DataFrame:
     """query_id, state_rows, state_bytes of the first state operator of the latest report."""
-    return P.state_size(_current(spark, folder))
+    return P.state_size(_reports(spark, folder))
 
 
 STATE_SIZE_SQL = _REPORTS_SQL + """
@@ -143,7 +143,7 @@ FROM cur GROUP BY query_id"""
 def failed_queries_report(spark: SparkSession, folder: str) -> DataFrame:
     """Failed queries with reason, failure time, name and last progress."""
     events = read_table(spark, folder, "query_events")
-    return P.failed_queries_report(events, L.query_status(events), _current(spark, folder))
+    return P.failed_queries_report(events, L.query_status(events), _reports(spark, folder))
 
 
 _STATUS_AND_REPORTS_SQL = _REPORTS_SQL + """,
