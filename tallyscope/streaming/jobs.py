@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -219,3 +220,20 @@ def progress_lines(spark: SparkSession, query: StreamingQuery, source_file: str)
     rows = [(now, source_file, p.json if hasattr(p, "json") else json.dumps(p)) for p in query.recentProgress]
     df = spark.createDataFrame(rows, "logged_ms bigint, source_file string, value string")
     return df.select(F.timestamp_millis("logged_ms").alias("logged_at"), "source_file", "value")
+
+
+def periodic_export(spark: SparkSession, gauges: Callable[[], DataFrame], output: str, checkpoint: str,
+                    period: str = "1 second") -> StreamingQuery:
+    """Publish gauges every ``period``: a ``rate`` source paces the triggers, and each trigger
+    recomputes ``gauges()`` (a DataFrame of path, value) over the current tables and writes them
+    as ``path value epoch_seconds`` lines, stamped with the trigger time, under
+    ``output/epoch=N`` (rewritten if a trigger is replayed)."""
+
+    def run(ticks: DataFrame, epoch_id: int) -> None:
+        stamp = int(time.time())
+        lines = gauges().select("path", "value", F.timestamp_seconds(F.lit(stamp)).alias("ts"))
+        write_epoch(format_metric_lines(lines), output, epoch_id, fmt="text")
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    writer = ticks.writeStream.foreachBatch(run)
+    return _start(writer, checkpoint, period)
