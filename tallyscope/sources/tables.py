@@ -6,6 +6,8 @@ files). Streams need a fixed schema, so the schemas of the raw tables are declar
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -89,12 +91,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A table as a file stream: every Parquet file named ``<name>.parquet`` in ``folder``, or
-    every part file under a folder of that name, is picked up once and in order of arrival."""
+    """A table as a file stream, each file picked up once in order of arrival.
+
+    A table stored as a folder of part files (the usual layout on cluster storage) is streamed
+    from that folder; a table stored as a single local file ``<name>.parquet`` is streamed from
+    its parent folder with a file-name filter, since a file stream needs a folder."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    path = table_path(folder, name)
+    local = path.removeprefix("file:") if path.startswith("file:") or "://" not in path else None
+    if local is not None and os.path.isfile(local):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def read_parquet_stream(

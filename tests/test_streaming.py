@@ -231,3 +231,16 @@ def test_app_status_table_in_any_arrival_order(spark, odd, stream_dirs):
         stream = read_parquet_stream(spark, f"{d['landing']}/*", "app_events")
         J.stream_app_status(stream, d["out"], d["checkpoint"], trigger=None).awaitTermination()
     assert same_rows(S.read_status_table(spark, d["out"], "app_id"), L.app_status(events))
+
+
+def test_table_stream_reads_file_or_folder_layout(spark, odd, tmp_path):
+    from tallyscope.sources.tables import read_table_stream
+
+    folder = str(tmp_path / "tables")
+    lines = read_table(spark, odd, "text_lines")
+    lines.repartition(3).write.parquet(f"{folder}/text_lines.parquet")  # a folder of part files
+    for source in (odd, folder):
+        out = str(tmp_path / f"out-{abs(hash(source))}")
+        stream = read_table_stream(spark, source, "text_lines")
+        J.line_landing(stream, out, out + "-ck", trigger=None).awaitTermination()
+        assert spark.read.parquet(out).count() == lines.select("line_id").distinct().count()
