@@ -95,3 +95,12 @@ def rejected_progress_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not valid reports, unchanged, as often as they occur."""
     parsed = with_parsed_reports(lines)
     return parsed.where(~F.col("report.valid")).select("logged_at", "source_file", "value")
+
+
+def as_progress_log(lines: DataFrame) -> DataFrame:
+    """Raw progress lines (a ``value`` column, batch or stream - for example from
+    ``spark.read.text`` or ``streaming.io.read_line_stream``) in the progress log layout:
+    ``logged_at`` (the line's ``ts`` if it has one, else the time it is read), ``source_file``
+    (the file it came from) and ``value``."""
+    logged_at = F.col("ts") if "ts" in lines.columns else F.current_timestamp()
+    return lines.select(logged_at.alias("logged_at"), F.col("_metadata.file_path").alias("source_file"), "value")

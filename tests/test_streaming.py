@@ -244,3 +244,21 @@ def test_table_stream_reads_file_or_folder_layout(spark, odd, tmp_path):
         stream = read_table_stream(spark, source, "text_lines")
         J.line_landing(stream, out, out + "-ck", trigger=None).awaitTermination()
         assert spark.read.parquet(out).count() == lines.select("line_id").distinct().count()
+
+
+def test_progress_ingest_from_json_line_files(spark, odd, tmp_path):
+    from tallyscope.sources.progress import as_progress_log, parse_progress
+    from tallyscope.streaming.io import read_line_stream
+
+    src = tmp_path / "logs"
+    src.mkdir()
+    log = read_table(spark, odd, "progress_log")
+    values = [r.value for r in log.select("value").collect() if "\n" not in r.value and "\r" not in r.value]
+    (src / "p-0.jsonl").write_text("\n".join(values) + "\n")
+    stream = as_progress_log(read_line_stream(spark, "text", str(src)))
+    out = str(tmp_path / "out")
+    J.progress_ingest(stream, out, out + "-bad", out + "-ck", trigger=None).awaitTermination()
+    got = S.read_progress_table(spark, out)
+    batch = spark.read.text(str(src)).where("value <> ''")
+    want = parse_progress(as_progress_log(batch)).select("query_id", "batch_id").distinct()
+    assert got.count() == want.count() > 0
