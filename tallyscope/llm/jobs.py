@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyscope.llm import (
-    decontaminate, personal_data, piece_codec, piece_counts, quality_rules, repeated_spans, site_quality, token_files,
+    decontaminate, language_model, near_duplicates, personal_data, piece_codec, piece_counts, quality_rules,
+    repeated_spans, site_quality, token_files,
 )
 from tallyscope.session import run_dir
 
@@ -29,6 +30,11 @@ def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under the corpus's own language model."""
+    return language_model.score_documents(_table(spark, folder, "documents"))
+
+
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return repeated_spans.without_repeats(_table(spark, folder, "documents"))
@@ -41,6 +47,11 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     return site_quality.site_quality(_table(spark, folder, "documents"), labels, F.col("source"), F.col("lang"))
 
 
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates of every document."""
+    return near_duplicates.duplicate_classes(_table(spark, folder, "documents"))
+
+
 def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's piece ids and of the text that they decode to."""
     return piece_codec.encoding_digests(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
