@@ -8,8 +8,10 @@
    bands of five bins each put similar documents into a common bucket.
 3. Within a bucket every document is compared with the first one only. Comparison means the exact
    weighted Jaccard similarity. Where documents of a bucket are then still in different classes,
-   those outside its largest class are compared with all others of similar size, so that no link is
-   lost because the bucket's first document was the wrong partner.
+   those outside its largest class are compared with all others, so that no link is lost because the
+   bucket's first document was the wrong partner. A sketch of each document (a bit per hashed
+   shingle, set if an odd number falls on it) comes before any comparison: bits that differ are
+   shingles that differ, so too many of them rule a pair out for certain, in a few instructions.
 4. Classes are the connected components of the links.
 
 Exact copies are one document from the start, so thousands of copies cost one comparison. Nothing
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyscope.llm.text import PUNCTUATION, Words, blocks, map_documents, mixed, range_hashes
@@ -36,6 +38,8 @@ BANDS, ROWS = 32, 5
 BUCKETS = 1 << 18
 #: Bits of a shingle's hash that are kept.
 BITS = 44
+#: Sketch size in 64-bit words.
+SKETCH = 16
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,6 +107,22 @@ def band_keys(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, n: int) -> n
     return keys.view(np.int64)
 
 
+def sketches(doc: np.ndarray, key: np.ndarray, idf: np.ndarray, n: int) -> np.ndarray:
+    """Sketch of each text's shingles of full weight."""
+    full = idf[(key % np.uint64(BUCKETS)).astype(np.int64)] == 3
+    bits = SKETCH * 64
+    at = doc[full] * bits + (mixed(key[full] + np.uint64(1)) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(at, minlength=n * bits) & 1).astype(np.uint8).reshape(n, bits)
+    return np.packbits(odd, axis=1).view(np.int64)
+
+
+def _may_be_similar(x: str, y: str, similarity: float) -> Column:
+    """False only for pairs below ``similarity``: ``x`` and ``y`` prefix their sketch and weight."""
+    differ = sum((F.bit_count(F.col(f"{x}sketch")[k].bitwiseXOR(F.col(f"{y}sketch")[k])) for k in range(SKETCH)), F.lit(0))
+    most = (F.col(f"{x}weight") + F.col(f"{y}weight")) * ((1 - similarity) / (1 + similarity))
+    return 3 * differ <= most + 0.01
+
+
 def _similarity(a: bytes, b: bytes) -> float:
     """Weighted Jaccard similarity of two packed shingle sets."""
     a, b = (np.frombuffer(x, [("key", "<u8"), ("weight", "<f4")]) for x in (a, b))
@@ -172,6 +192,10 @@ def changed(state: DataFrame) -> bool:
     return bool(state.where("moved").take(1))
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id`` (least id of its class) and
     ``copy_of`` (least id with exactly its text)."""
@@ -188,41 +212,46 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
                 total = np.bincount(doc, weights=weight, minlength=len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(begin, end - begin), batch.column(1).slice(begin, end - begin), pa.array(total),
-                     pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())],
-                    ["doc_id", "text_hash", "weight", "bands"])
+                     _lists(bands), _lists(sketches(doc, key, idf, len(texts)))],
+                    ["doc_id", "text_hash", "weight", "bands", "sketch"])
 
     (
         docs.select("doc_id", F.md5("text").alias("text_hash"), "text")
-        .mapInArrow(sign, f"doc_id {kind}, text_hash string, weight double, bands array<long>")
+        .mapInArrow(sign, f"doc_id {kind}, text_hash string, weight double, bands array<long>, sketch array<long>")
         .write.parquet(f"{path}/signed")
     )
     signed = spark.read.parquet(f"{path}/signed")
     texts = signed.where("weight > 0 AND doc_id IS NOT NULL")
     originals = texts.groupBy("text_hash").agg(F.min("doc_id").alias("copy_of"))
     first = texts.join(originals.select(F.col("copy_of").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    in_bands = first.select("doc_id", "weight", F.explode("bands").alias("bucket"))
+    in_bands = first.select("doc_id", F.explode("bands").alias("bucket"))
     leaders = in_bands.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("last > a")
     shared = in_bands.join(leaders.select("bucket", "a"), "bucket").withColumnRenamed("doc_id", "b")
     shared.write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
-    pairs = shared.where("b > a").select("a", "b").distinct()
+    known = first.groupBy("doc_id").agg(F.max("weight").alias("weight"), F.first("sketch").alias("sketch"))
+    a, b = (known.select(*[F.col(c).alias(f"{side}_{c}") for c in known.columns]) for side in "ab")
+    pairs = (
+        shared.where("b > a").select("a", "b").distinct()
+        .join(a, F.col("a") == F.col("a_doc_id")).join(b, F.col("b") == F.col("b_doc_id"))
+        .where(_may_be_similar("a_", "b_", similarity)).select("a", "b")
+    )
     _links(pairs, docs, idf, similarity).write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
     classes = components(links, f"{path}/first_classes")
 
     # Buckets whose documents are in several classes; their largest class needs no second look.
     members = shared.join(classes.withColumnRenamed("node", "b"), "b", "left").select(
-        "bucket", "a", "b", "weight", F.coalesce("class", "b").alias("class"))
+        "bucket", "b", F.coalesce("class", "b").alias("class"))
     sizes = members.groupBy("bucket", "class").agg(F.count("*").alias("n"))
     mixed_buckets = sizes.groupBy("bucket").agg(
         F.max(F.struct("n", "class"))["class"].alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    strays = members.join(mixed_buckets, "bucket")
+    strays = members.join(mixed_buckets, "bucket").join(known.withColumnRenamed("doc_id", "b"), "b")
     x, y = strays.where("class != main").alias("x"), strays.alias("y")
-    more = x.join(y, F.col("x.bucket") == F.col("y.bucket")).where(
-        (F.col("x.class") != F.col("y.class"))
-        & (F.least("x.weight", "y.weight") >= similarity * F.greatest("x.weight", "y.weight"))
-        & (F.col("x.a") != F.col("x.b")) & (F.col("y.a") != F.col("y.b"))
+    more = x.join(
+        y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") != F.col("y.class"))
+        & _may_be_similar("x.", "y.", similarity),
     ).select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
     more.write.parquet(f"{path}/more")
     more = spark.read.parquet(f"{path}/more")
@@ -230,9 +259,9 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         _links(more, docs, idf, similarity).write.parquet(f"{path}/more_links")
         classes = components(links.union(spark.read.parquet(f"{path}/more_links")), f"{path}/classes")
 
-    known = originals.join(classes.withColumnRenamed("node", "copy_of"), "copy_of", "left")
+    found = originals.join(classes.withColumnRenamed("node", "copy_of"), "copy_of", "left")
     return signed.select("doc_id", F.when(F.col("weight") > 0, F.col("text_hash")).alias("text_hash")).join(
-        known, "text_hash", "left"
+        found, "text_hash", "left"
     ).select("doc_id", F.coalesce("class", "copy_of", "doc_id").alias("class_id"), F.coalesce("copy_of", "doc_id").alias("copy_of"))
 
 
