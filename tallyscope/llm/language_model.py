@@ -31,13 +31,23 @@ from tallyscope.session import run_dir
 
 FOLDS, HELD_OUT = 7, 2
 #: Bytes of text in a block, about.
-BLOCK_TEXT = 16 << 20
+BLOCK_TEXT = 8 << 20
 #: Classes of context counts, and classes per doubling in the histogram.
 CONTEXTS, STEPS = 40, 4
 _END = np.uint64(0x5851F42D4C957F2D)
 _CELLS = 1 << 8  # classes of one histogram axis
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values with all their first bytes first, then all second ones, and so on: sorted keys
+    and small counts then compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 class _Tokens:
     """Tokens of a block: for each, its text, whether it is a training token, and the numbers of its
     word and its pair among the block's distinct sorted ``keys``."""
@@ -54,8 +64,8 @@ class _Tokens:
         self.doc = np.repeat(np.arange(len(self.counts)), self.counts)
         self.train = np.array(table.column("train").to_pylist(), bool)
         before = np.concatenate([[_END], token[:-1]])
-        # The last bit tells words from pairs.
-        pair = mixed(before * np.uint64(0x9E3779B97F4A7C15) + token) & ~np.uint64(1)
+        # The last bit tells words from pairs; 48 bits do for pairs.
+        pair = mixed(before * np.uint64(0x9E3779B97F4A7C15) + token) & ~np.uint64(0xFFFF)
         self.keys, number = np.unique(np.concatenate([token | np.uint64(1), pair]), return_inverse=True)
         self.word, self.pair = number[: len(token)], number[len(token):]
 
@@ -71,8 +81,8 @@ def _requests(shards: int):
         return pa.table({
             "shard": pa.array(shard[first].astype(np.int64)),
             "block": pa.array(np.full(len(first), key[0].as_py(), np.int64)),
-            "keys": [tokens.keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:])],
-            "counts": pa.array([counts[a:b].astype(np.int64).tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
+            "keys": [_pack(tokens.keys[a:b]) for a, b in zip(bounds, bounds[1:])],
+            "counts": pa.array([_pack(counts[a:b].astype(np.int64)) for a, b in zip(bounds, bounds[1:])], pa.binary()),
         })
 
     return run
@@ -81,15 +91,15 @@ def _requests(shards: int):
 def _answers(table: pa.Table) -> pa.Table:
     """Corpus counts in place of each request's own, and how many training words it was the first
     to ask for."""
-    keys = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
-    asked = np.concatenate([np.frombuffer(c, np.int64) for c in table.column("counts").to_pylist()])
+    keys = [_unpack(k, np.uint64) for k in table.column("keys").to_pylist()]
+    asked = np.concatenate([_unpack(c, np.int64) for c in table.column("counts").to_pylist()])
     every, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     totals = np.bincount(number, weights=asked).astype(np.int64)
     bounds = np.concatenate([[0], np.cumsum([len(k) for k in keys])])
     known = first[(every & np.uint64(1) == 1) & (totals > 0)]
     return pa.table({
         "shard": table.column("shard"), "block": table.column("block"),
-        "counts": pa.array([totals[number[a:b]].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
+        "counts": pa.array([_pack(totals[number[a:b]]) for a, b in zip(bounds, bounds[1:])], pa.binary()),
         "types": pa.array(np.histogram(known, bounds)[0], pa.int64()),
     })
 
@@ -121,7 +131,7 @@ def _annotate(docs: pa.Table, answers: pa.Table) -> pa.Table:
     """Corpus counts of every document's tokens, and the block's part of the histogram."""
     tokens = _Tokens(docs)
     answers = answers.sort_by("shard")
-    totals = np.concatenate([np.frombuffer(c, np.int64) for c in answers.column("counts").to_pylist()])
+    totals = np.concatenate([_unpack(c, np.int64) for c in answers.column("counts").to_pylist()])
     n, doc = len(tokens.counts), tokens.doc
     word, pair = totals[tokens.word], totals[tokens.pair]
     end = int(word[-1])
