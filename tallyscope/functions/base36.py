@@ -34,8 +34,10 @@ def token_72bit(hex_digest: Column) -> Column:
     hi = F.conv(F.substring(hex_digest, 1, 9), 16, 10).cast("decimal(38,0)")
     lo = F.conv(F.substring(hex_digest, 10, 9), 16, 10).cast("decimal(38,0)")
     number = hi * F.lit(TWO_POW_36).cast("decimal(38,0)") + lo
-    upper = F.floor(number / F.lit(BASE36_POW_7)).cast("bigint")
-    lower = (number - upper.cast("decimal(38,0)") * F.lit(BASE36_POW_7)).cast("bigint")
+    # The remainder comes first: a quotient is rounded and could carry over.
+    remainder = number % F.lit(BASE36_POW_7).cast("decimal(38,0)")
+    lower = remainder.cast("bigint")
+    upper = ((number - remainder) / F.lit(BASE36_POW_7)).cast("bigint")
     upper_text = F.lower(F.conv(upper.cast("string"), 10, 36))
     lower_text = F.lower(F.conv(lower.cast("string"), 10, 36))
     return F.when(upper == 0, lower_text).otherwise(F.concat(upper_text, F.lpad(lower_text, 7, "0")))

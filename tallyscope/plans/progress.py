@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyscope.operators import lifecycle as L
 from tallyscope.operators import progress as P
@@ -122,10 +122,10 @@ SELECT query_id, f.r AS first_rows, l.r AS last_rows, l.b AS last_bytes,
 FROM fl"""
 
 
-def stalled_queries(spark: SparkSession, folder: str, stall_ms: int = 600_000) -> DataFrame:
+def stalled_queries(spark: SparkSession, folder: str, stall_ms: int = 600_000, as_of: Column | None = None) -> DataFrame:
     """RUNNING queries whose newest report is more than ten minutes old, or that have none."""
     statuses = L.query_status(read_table(spark, folder, "query_events"))
-    return P.stalled_queries(_reports(spark, folder), statuses, stall_ms)
+    return P.stalled_queries(_reports(spark, folder), statuses, stall_ms, as_of)
 
 
 def query_throughput_summary(spark: SparkSession, folder: str) -> DataFrame:

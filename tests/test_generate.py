@@ -65,3 +65,20 @@ def test_load_test_messages_cover_every_line(spark, odd):
     assert msgs.count() == ids.count() == msgs.select("line_id").distinct().count()
     pattern = "^" + LOAD_TEST_PREFIX + r"[0-9]+([0-9a-z]+( [0-9a-z]+)*)?$"
     assert msgs.where(~F.col("value").rlike(pattern)).count() == 0
+
+
+def test_tokens_are_exact_base_36_at_every_carry(spark):
+    from tallyscope.functions.base36 import token_72bit
+
+    def text(n: int) -> str:
+        digits = ""
+        while n or not digits:
+            n, rest = divmod(n, 36)
+            digits = "0123456789abcdefghijklmnopqrstuvwxyz"[rest] + digits
+        return digits
+
+    size = 36**7
+    numbers = [0, 1, size - 1, size, size + 1, 967483969929215, 12345 * size + size - 1, 12345 * size, 2**72 - 1]
+    rows = spark.createDataFrame([(f"{n:018x}",) for n in numbers], "digest string")
+    got = [r[0] for r in rows.select(token_72bit(F.col("digest"))).collect()]
+    assert got == [text(n) for n in numbers]
