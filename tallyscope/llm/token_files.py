@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tallyscope.llm.cuts import CutCache
 from tallyscope.llm.text import map_documents
 from tallyscope.operators.ranking import running_sum
+from tallyscope.session import shared_dir
 
 # Byte-level vocabularies of this family never join a run of letters or of marks with what follows
 # it, nor a word with the space after it. The last case takes all else up to the next such space.
@@ -65,7 +66,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (
         map_documents(ordered, run, "ids array<int>")
-        .write.option("orc.bloom.filter.columns", "doc_id").option("orc.compress", "ZSTD").orc(path)
+        .write.option("orc.bloom.filter.columns", "doc_id").option("orc.compress", "SNAPPY").orc(path)
     )
 
 
@@ -84,6 +85,8 @@ def token_spans(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.orc(path).select("doc_id", "ids")
     kind = files.schema["doc_id"].dataType.simpleString()
-    measured = files.mapInArrow(measure, f"doc_id {kind}, n_tokens long, ids_crc32 long")
+    shared_dir(spark)
+    # A few bytes per document, kept because sorting reads its input twice.
+    measured = files.mapInArrow(measure, f"doc_id {kind}, n_tokens long, ids_crc32 long").checkpoint()
     return running_sum(measured, "doc_id", "n_tokens", "end").select(
         "doc_id", (F.col("end") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")
