@@ -34,8 +34,8 @@ def char_classes(text: str) -> np.ndarray:
     return np.where(codes < 128, _OF_BYTE[codes & 127], np.where(codes >= 0xC0, _OTHER_LETTER, _OTHER)).astype(np.uint8)
 
 
-def _lstm(x: np.ndarray, table: np.ndarray, recur: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-    """Hidden states (time, windows, units) for classes ``x`` (time, windows)."""
+def _lstm(x: np.ndarray, table: np.ndarray, recur: np.ndarray) -> tuple[np.ndarray, list]:
+    """Hidden states (time, windows, units) for classes ``x`` (time, windows), and what training needs of each step."""
     h = np.zeros((x.shape[1], HIDDEN), np.float32)
     c, out, trace = h, np.empty((*x.shape, HIDDEN), np.float32), []
     table, recur = table * _SCALE, recur * _SCALE
@@ -50,11 +50,31 @@ def _lstm(x: np.ndarray, table: np.ndarray, recur: np.ndarray, keep: bool = Fals
         c = f * c + i * g
         bent = np.tanh(c)
         h = out[t] = o * bent
-        if keep:
-            trace.append((gates, before, earlier, bent))
+        trace.append((gates, before, earlier, bent))
     return out, trace
 
 
+def _states(x: np.ndarray, table: np.ndarray, recur: np.ndarray) -> np.ndarray:
+    """What ``_lstm`` gives, for reading only: (time, units, windows), each gate one block of memory."""
+    n = x.shape[1]
+    table, recur = np.ascontiguousarray((table * _SCALE).T), np.ascontiguousarray((recur * _SCALE).T)
+    gates, seen = np.empty((4 * HIDDEN, n), np.float32), np.empty((4 * HIDDEN, n), np.float32)
+    h, c, bent = (np.zeros((HIDDEN, n), np.float32) for _ in range(3))
+    out = np.empty((len(x), HIDDEN, n), np.float32)
+    i, f, o, g = (gates[k * HIDDEN: (k + 1) * HIDDEN] for k in range(4))
+    opened = gates[: 3 * HIDDEN]
+    for t in range(len(x)):
+        np.matmul(recur, h, out=gates)
+        gates += np.take(table, x[t], axis=1, out=seen, mode="clip")
+        np.tanh(gates, out=gates)
+        opened *= 0.5
+        opened += 0.5
+        c *= f
+        c += np.multiply(i, g, out=bent)
+        h = np.multiply(o, np.tanh(c, out=bent), out=out[t])
+    return out
+
+
 def _lstm_slopes(x: np.ndarray, recur: np.ndarray, trace: list, d_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of the gate table and the recurrent weights."""
     d_table, d_recur = np.zeros((_CLASSES, 4 * HIDDEN), np.float32), np.zeros_like(recur)
@@ -87,17 +107,17 @@ class Tagger:
                   "recur_b": (HIDDEN, 4 * HIDDEN), "out": (2 * HIDDEN, tags), "bias": (1, tags), "moves": (tags, tags)}
         self.weights = {k: (rng.standard_normal(s) * 0.3).astype(np.float32) for k, s in shapes.items()}
 
-    def _scores(self, x: np.ndarray, keep: bool = False) -> tuple[np.ndarray, tuple]:
+    def _scores(self, x: np.ndarray) -> tuple[np.ndarray, tuple]:
         w = self.weights
-        ahead, trace_f = _lstm(x, w["table_f"], w["recur_f"], keep)
-        back, trace_b = _lstm(x[::-1], w["table_b"], w["recur_b"], keep)
+        ahead, trace_f = _lstm(x, w["table_f"], w["recur_f"])
+        back, trace_b = _lstm(x[::-1], w["table_b"], w["recur_b"])
         both = np.concatenate([ahead, back[::-1]], 2)
         return both @ w["out"] + w["bias"], (both, trace_f, trace_b)
 
     def slopes(self, x: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss per window (negative log likelihood of tags ``y``) and its gradients."""
         w, (steps, n) = self.weights, x.shape
-        scores, (both, trace_f, trace_b) = self._scores(x, keep=True)
+        scores, (both, trace_f, trace_b) = self._scores(x)
         ahead, back = np.empty_like(scores), np.zeros_like(scores)
         ahead[0] = scores[0]
         for t in range(1, steps):
@@ -142,9 +162,11 @@ class Tagger:
 
     def _best(self, x: np.ndarray) -> np.ndarray:
         """Viterbi tags for classes ``x`` (time, windows)."""
-        scores, _ = self._scores(x)
-        scores = np.ascontiguousarray(scores.transpose(0, 2, 1))  # one row of windows per tag
-        moves, best = self.weights["moves"], scores[0]
+        w = self.weights
+        scores = w["out"][:HIDDEN].T @ _states(x, w["table_f"], w["recur_f"])  # one row of windows per tag
+        scores += w["out"][HIDDEN:].T @ _states(x[::-1], w["table_b"], w["recur_b"])[::-1]
+        scores += w["bias"].T
+        moves, best = w["moves"], scores[0]
         origin = np.zeros(scores.shape, np.uint8)
         for t in range(1, len(x)):
             top = np.empty_like(best)
