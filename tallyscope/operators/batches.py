@@ -11,7 +11,7 @@ all shuffle partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyscope.functions.timebuckets import hour_of_millis
@@ -19,6 +19,8 @@ from tallyscope.operators.ranking import top_n_per_group
 
 BATCH_COLUMNS = ["app_id", "batch_id", "submitted_ms", "started_ms", "ended_ms"]
 BATCH_INTERVAL_MS = 5000
+#: Length of the submission ranges that a replay orders on their own.
+REPLAY_RANGE_MS = 86_400_000
 
 
 def distinct_batches(batches: DataFrame) -> DataFrame:
@@ -204,3 +206,37 @@ def batch_delay_outliers(batches: DataFrame, min_batches: int = 30, sigmas: floa
         .select("app_id", "batch_id", "total_delay_ms",
                 ((F.col("total_delay_ms") - F.col("_m")) / F.col("_s")).alias("z"))
     )
+
+
+def batch_capacity_replay(batches: DataFrame, range_ms: int = REPLAY_RANGE_MS) -> DataFrame:
+    """When each finished batch would start and end if its app ran one batch at a time, in order of
+    submission, and how long it would wait.
+
+    A batch ends at the work done up to it plus the largest idle time before any batch up to it:
+    ``spent + max(submitted - spent before)``, a running sum and a running maximum. An app's batches
+    are ordered range by range of submission times; a whole range acts on later ones like a single
+    batch, so only one row per range is ordered across an app.
+    """
+    work = F.greatest(F.col("ended_ms") - F.col("started_ms"), F.lit(0))
+    done = (
+        completed_batches(batches).where(F.col("started_ms").isNotNull())
+        .select("app_id", "batch_id", "submitted_ms", work.alias("_work"),
+                F.floor(F.col("submitted_ms") / range_ms).alias("_range"))
+    )
+    so_far = (Window.partitionBy("app_id", "_range").orderBy("submitted_ms", "batch_id")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    done = done.withColumn("_spent", F.sum("_work").over(so_far))
+    done = done.withColumn("_idle", F.max(F.col("submitted_ms") - F.col("_spent") + F.col("_work")).over(so_far))
+
+    ranges = done.groupBy("app_id", "_range").agg(F.max("_spent").alias("_spent"), F.max("_idle").alias("_idle"))
+    by_range = Window.partitionBy("app_id").orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, 0)
+    ranges = ranges.withColumn("_total", F.sum("_spent").over(earlier))
+    ranges = ranges.withColumn("_end", F.col("_total") + F.max(F.col("_idle") - F.col("_total") + F.col("_spent")).over(earlier))
+    carry = ranges.select("app_id", "_range", F.lag("_end").over(by_range).alias("_free"))
+
+    end = F.col("_spent") + F.greatest("_idle", "_free")
+    return done.join(carry, ["app_id", "_range"]).select(
+        "app_id", "batch_id", (end - F.col("_work")).alias("replay_start_ms"), end.alias("replay_end_ms"),
+        (end - F.col("_work") - F.col("submitted_ms")).alias("wait_ms"),
+    )

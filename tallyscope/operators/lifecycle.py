@@ -9,7 +9,7 @@ so it gives the same answer as a sequential fold whatever the row order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyscope.functions.status import app_event_code, query_event_code, status_name
@@ -170,3 +170,35 @@ def query_runs(query_events: DataFrame) -> DataFrame:
         "query_id", "run_id", "started_at", "ended_at", status_name(outcome).alias("outcome"), "error",
         "events", duration.alias("duration_s"),
     )
+
+
+_BLANKS = "\t\n\x0b\x0c\r "
+
+
+def error_signature(error: Column) -> Column:
+    """First line of an error text that isn't blank, trimmed, each number in it written as ``#``;
+    '' for a NULL or blank text."""
+    line = F.rtrim(F.regexp_extract(error, r"[^\x09-\x0D\x20][^\n\r]*", 0), F.lit(_BLANKS))
+    return F.coalesce(F.regexp_replace(line, "[0-9]+", "#"), F.lit(""))
+
+
+def failure_signatures(query_events: DataFrame, app_events: DataFrame) -> DataFrame:
+    """Per error signature: errors of queries and receivers, jobs that had it, first and last time.
+
+    Errors are counted per signature and job first, so a fault that hits everything at once doesn't
+    meet in one task."""
+    failed = query_events.where((F.col("kind") == "query_terminated") & F.col("error").isNotNull())
+    broken = app_events.where(F.col("kind") == "receiver_error")
+    errors = (
+        failed.dropDuplicates(["query_id", "seq"])
+        .select(F.lit("query").alias("_type"), F.col("query_id").alias("_job"), "error", "ts")
+        .unionByName(
+            broken.dropDuplicates(["app_id", "seq"])
+            .select(F.lit("app").alias("_type"), F.col("app_id").alias("_job"), "error", F.timestamp_millis("ts_ms").alias("ts")))
+    )
+    per_job = errors.groupBy(error_signature(F.col("error")).alias("signature"), "_type", "_job").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    return per_job.groupBy("signature").agg(
+        F.sum("_n").alias("errors"), F.count(F.lit(1)).alias("jobs"),
+        F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"),
+    )

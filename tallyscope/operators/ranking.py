@@ -77,7 +77,7 @@ def with_previous(df: DataFrame, keys: list[str], order_col: str, cols: list[str
     rows are cut into ranges by ``bucket`` (for example ``batch_id div 100000``); each range is
     ordered in its own task, and the first row of a range takes the last row of the nearest
     earlier non-empty range. That carry step works on one row per range, not per row. ``order_col``
-    must be unique within a key.
+    must be unique within a key, and keys are never NULL (wrap nullable ones in a struct).
     """
     tracked = [order_col] + [c for c in cols if c != order_col]
     staged = df.withColumn("_bucket", bucket)
@@ -88,10 +88,10 @@ def with_previous(df: DataFrame, keys: list[str], order_col: str, cols: list[str
     carry = last.select(*keys, "_bucket", F.lag("_last").over(ranges).alias("_carry"))
     first_in_range = F.col(f"_s._lag_{order_col}").isNull()
     s, c = staged.alias("_s"), carry.alias("_c")
-    # NULL keys group together, so they must join together too.
+    # Plain equality, so that the join uses the partitioning that the ordering made.
     cond = F.col("_s._bucket") == F.col("_c._bucket")
     for k in keys:
-        cond = cond & F.col(f"_s.{k}").eqNullSafe(F.col(f"_c.{k}"))
+        cond = cond & (F.col(f"_s.{k}") == F.col(f"_c.{k}"))
     return s.join(c, cond, "left").select(
         *[F.col(f"_s.{name}").alias(name) for name in df.columns],
         *[F.when(first_in_range, F.col(f"_c._carry.{t}")).otherwise(F.col(f"_s._lag_{t}")).alias(f"prev_{t}")

@@ -100,9 +100,9 @@ SELECT app_id,
 FROM b GROUP BY app_id"""
 
 
-def slow_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed batches that took longer than the 5-second interval to process."""
-    return B.slow_batches(_t(spark, folder, "batches"))
+def slow_batches(spark: SparkSession, folder: str, interval_ms: int = B.BATCH_INTERVAL_MS) -> DataFrame:
+    """Completed batches that took longer than the batch interval to process."""
+    return B.slow_batches(_t(spark, folder, "batches"), interval_ms)
 
 
 SLOW_BATCHES_SQL = _BASE_SQL + """
@@ -162,3 +162,20 @@ s AS (SELECT app_id, count(*) AS n, avg(CAST(total_delay_ms AS DOUBLE)) AS m,
         stddev_pop(CAST(total_delay_ms AS DOUBLE)) AS s FROM d GROUP BY app_id)
 SELECT app_id, batch_id, total_delay_ms, (total_delay_ms - m) / s AS z
 FROM d JOIN s USING (app_id) WHERE n >= 30 AND s > 0 AND total_delay_ms > m + 3 * s"""
+
+
+def batch_capacity_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """app_id, batch_id, replay_start_ms, replay_end_ms, wait_ms had each app run one batch at a time:
+    apps whose waits keep growing need a longer batch interval."""
+    return B.batch_capacity_replay(_t(spark, folder, "batches"))
+
+
+BATCH_CAPACITY_REPLAY_SQL = _BASE_SQL + """,
+w AS (SELECT app_id, batch_id, submitted_ms, greatest(ended_ms - started_ms, 0) AS work
+  FROM done WHERE started_ms IS NOT NULL),
+s AS (SELECT *, sum(work) OVER (PARTITION BY app_id ORDER BY submitted_ms, batch_id ROWS UNBOUNDED PRECEDING) AS spent
+  FROM w),
+e AS (SELECT *, spent + max(submitted_ms - spent + work)
+    OVER (PARTITION BY app_id ORDER BY submitted_ms, batch_id ROWS UNBOUNDED PRECEDING) AS replay_end FROM s)
+SELECT app_id, batch_id, CAST(replay_end - work AS BIGINT) AS replay_start_ms, CAST(replay_end AS BIGINT) AS replay_end_ms,
+  CAST(replay_end - work - submitted_ms AS BIGINT) AS wait_ms FROM e"""

@@ -148,3 +148,22 @@ SELECT query_id, run_id,
   CAST(count(*) AS BIGINT) AS events,
   (epoch_us(max(ts) FILTER (WHERE kind = 'query_terminated')) - epoch_us(min(ts) FILTER (WHERE kind = 'query_started'))) / 1e6 AS duration_s
 FROM coded GROUP BY query_id, run_id"""
+
+
+def failure_signatures(spark: SparkSession, folder: str) -> DataFrame:
+    """signature, errors, jobs, first_ts, last_ts: which faults recur, and how many jobs they hit."""
+    return L.failure_signatures(read_table(spark, folder, "query_events"), read_table(spark, folder, "app_events"))
+
+
+FAILURE_SIGNATURES_SQL = r"""
+WITH errors AS (
+  SELECT 'q' || query_id AS job, error, ts FROM (SELECT DISTINCT ON (query_id, seq) * FROM query_events)
+  WHERE kind = 'query_terminated' AND error IS NOT NULL
+  UNION ALL
+  SELECT 'a' || app_id, error, make_timestamptz(ts_ms * 1000) FROM (SELECT DISTINCT ON (app_id, seq) * FROM app_events)
+  WHERE kind = 'receiver_error'),
+lines AS (SELECT job, ts, list_filter(list_transform(regexp_split_to_array(coalesce(error, ''), '[\n\r]'),
+    lambda x: trim(x, chr(9) || chr(11) || chr(12) || ' ')), lambda x: x <> '') AS l FROM errors)
+SELECT regexp_replace(coalesce(l[1], ''), '[0-9]+', '#', 'g') AS signature, CAST(count(*) AS BIGINT) AS errors,
+  CAST(count(DISTINCT job) AS BIGINT) AS jobs, min(ts) AS first_ts, max(ts) AS last_ts
+FROM lines GROUP BY 1"""

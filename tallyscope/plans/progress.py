@@ -170,3 +170,20 @@ SELECT q.query_id, l.last_report_ts,
 FROM qstatus q LEFT JOIN last l USING (query_id)
 WHERE q.status_code = 1 AND (l.last_report_ts IS NULL
   OR epoch_us(l.last_report_ts) < epoch_us((SELECT max(ts) FROM reports)) - 600000 * 1000)"""
+
+
+def query_recovery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches that ran again after a restart, and stretches of batches that left no report."""
+    return P.query_recovery_audit(_reports(spark, folder))
+
+
+QUERY_RECOVERY_AUDIT_SQL = _REPORTS_SQL + """,
+runs AS (SELECT query_id, batch_id, run_id, max(num_input_rows) AS n, min(ts) AS since FROM reports GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY query_id, batch_id ORDER BY since, run_id NULLS FIRST) AS nth FROM runs),
+seen AS (SELECT query_id, batch_id, lag(batch_id) OVER (PARTITION BY query_id ORDER BY batch_id) AS before
+  FROM (SELECT DISTINCT query_id, batch_id FROM reports))
+SELECT query_id, 'rerun' AS kind, batch_id AS first_batch_id, batch_id AS last_batch_id,
+  CAST(sum(n) FILTER (WHERE nth > 1) AS BIGINT) AS rows_again
+FROM placed GROUP BY query_id, batch_id HAVING count(*) > 1
+UNION ALL
+SELECT query_id, 'missing', before + 1, batch_id - 1, NULL FROM seen WHERE batch_id - before > 1"""
