@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyscope.llm.tagger import Tagger, char_classes
-from tallyscope.llm.text import blocks, map_documents
+from tallyscope.llm.text import blocks, map_documents, with_least_hashes
 
 KINDS = ("email", "ip", "card", "phone")
 #: Texts that the tagger is trained on at most, and the longest of them.
@@ -145,14 +145,15 @@ def training_windows(texts: list[str], count: int, width: int, seed: int = 11) -
 
 
 def fit_tagger(docs: DataFrame) -> Tagger:
-    """A tagger trained on a bounded sample: the texts with the smallest hashes, half of them with
-    digits or an at sign."""
-    short = docs.select("text").where(F.length("text").between(1, TRAINING_CHARS)).withColumn("_key", F.xxhash64("text"))
-    some = short.orderBy("_key", "text").limit(TRAINING_ROWS // 2)
-    busy = short.where(F.col("text").rlike("[0-9@]")).orderBy("_key", "text").limit(TRAINING_ROWS // 2)
-    texts = sorted({r.text for r in some.collect()} | {r.text for r in busy.collect()})
+    """A tagger trained on a bounded sample: the distinct texts with the smallest hashes, half of
+    them with digits or an at sign."""
+    short = docs.select("text").where(F.length("text").between(1, TRAINING_CHARS))
+    texts: set[str] = set()
+    for some in (short, short.where(F.col("text").rlike("[0-9@]"))):
+        few = with_least_hashes(some, "text", TRAINING_ROWS // 2).distinct()
+        texts |= {r.text for r in few.orderBy(F.xxhash64("text"), "text").limit(TRAINING_ROWS // 2).collect()}
     tagger = Tagger(len(KINDS) + 1)
-    tagger.fit(*training_windows(texts, TRAINING_WINDOWS, TRAINING_WIDTH))
+    tagger.fit(*training_windows(sorted(texts), TRAINING_WINDOWS, TRAINING_WIDTH))
     return tagger
 
 

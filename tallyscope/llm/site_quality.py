@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyscope.llm.text import PUNCTUATION, Words, blocks, mixed
+from tallyscope.llm.text import PUNCTUATION, Words, blocks, mixed, with_least_hashes
 from tallyscope.session import shared_dir
 
 BUCKETS = 1 << 18
@@ -70,7 +70,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, steps: int = 150, decay:
     labelled document, or only one kind, every weight is 0.
     """
     chosen = (
-        labels.where("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id").agg(F.min("good").alias("_good"))
+        with_least_hashes(labels.where("good IS NOT NULL"), "doc_id", TRAINING_ROWS).groupBy("doc_id").agg(F.min("good").alias("_good"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     )
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("_good", "text")

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
 
@@ -149,3 +150,15 @@ def filter_documents(docs: DataFrame, keep: Callable[[list[bytes]], np.ndarray],
                 yield batch.filter(pa.array(np.concatenate(masks)))
 
     return docs.mapInArrow(run, docs.schema)
+
+
+def with_least_hashes(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """The rows of ``df`` whose ``column`` has one of about ``2 * rows`` least hashes (``xxhash64``).
+
+    A first cut for samples of ``rows`` distinct values: ordering and limiting all of ``df`` would
+    gather that many rows of every partition in one place, and here a partition passes on only its
+    share. With ``2 * rows`` values or fewer, every row stays but for NULLs.
+    """
+    values = df.agg(F.approx_count_distinct(column, 0.02)).first()[0]
+    last = min((2 * rows << 64) // max(values, 1), (1 << 64) - 1) - (1 << 63)
+    return df.where(F.col(column).isNotNull() & (F.xxhash64(column) <= F.lit(last)))
