@@ -4,8 +4,9 @@
    latter comes from a hashed table of fixed size that covers every document; it runs from 1 (in all
    documents) to 3 (in a quarter or fewer), so that a large family of copies keeps its weight.
 2. Improved consistent weighted sampling draws one shingle for each of 160 bins, likewise for equal
-   weights; two documents agree in a bin about as often as their weighted Jaccard similarity. 32
-   bands of five bins each put similar documents into a common bucket.
+   weights; two documents agree in a bin about as often as their weighted Jaccard similarity. A bin
+   draws from the shingles that fall into it, or from all of them if none does, so that this holds
+   for short texts too. 32 bands of five bins each put similar documents into a common bucket.
 3. Within a bucket every document is compared with the first one only. Comparison means the exact
    weighted Jaccard similarity. Where documents of a bucket are then still in different classes,
    those outside its largest class are compared with all others, so that no link is lost because the
@@ -86,7 +87,8 @@ def _uniform(key: np.ndarray, seed: int) -> np.ndarray:
 
 
 def band_keys(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
-    """Bucket of each of ``n`` texts in each band; texts without shingles have none that counts."""
+    """Bucket of each of ``n`` texts in each band; texts without shingles have none that counts.
+    ``doc`` ascends."""
     r = -np.log(_uniform(key, 1) * _uniform(key, 2))
     c = -np.log(_uniform(key, 3) * _uniform(key, 4))
     shift = _uniform(key, 5)
@@ -96,11 +98,20 @@ def band_keys(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, n: int) -> n
     drawn = np.full(n * bins, np.inf)
     np.minimum.at(drawn, doc * bins + (mixed(key) % np.uint64(bins)).astype(np.int64), rank)
     drawn = drawn.reshape(n, bins)
-    # An empty bin takes the draw of the next one that isn't, going round.
-    twice = np.concatenate([drawn, drawn], 1)
-    at = np.where(np.isfinite(twice), np.arange(2 * bins), 2 * bins - 1)
-    at = np.minimum.accumulate(at[:, ::-1], 1)[:, ::-1][:, :bins]
-    drawn = np.take_along_axis(twice, at, 1).view(np.uint64).reshape(n, ROWS, BANDS)
+    # An empty bin draws from all shingles of the text: the first to ring, at a rate of its weight.
+    # Two texts agree in such a draw at least as often as their weighted Jaccard similarity.
+    empty = np.isinf(drawn) & (np.bincount(doc, minlength=n) > 0)[:, None]
+    drawn = drawn.view(np.uint64)
+    some = empty.any(1)[doc]
+    doc, key, weight = doc[some], key[some], weight[some]
+    for k in np.flatnonzero(empty.any(0)):
+        own = np.flatnonzero(empty[doc, k])
+        first = np.flatnonzero(np.diff(doc[own], prepend=-1))
+        rings = -np.log(_uniform(key[own], 6 + int(k))) / weight[own]
+        least = np.repeat(np.minimum.reduceat(rings, first), np.diff(first, append=len(own)))
+        at = own[rings == least]
+        drawn[doc[at], k] = key[at]
+    drawn = drawn.reshape(n, ROWS, BANDS)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
     for row in range(ROWS):
         keys = mixed(keys + drawn[:, row])
