@@ -278,7 +278,14 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
 def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` without those whose class has a lesser id, all columns; of rows with
-    equal id one stays."""
-    classes = duplicate_classes(docs, similarity)
-    gone = classes.where("class_id < doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    equal id and text one stays. Rows without an id all stay."""
+    path = run_dir(docs.sparkSession, "one_of_each")
+    (
+        duplicate_classes(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id")
+        .agg((F.min("class_id") < F.col("doc_id")).alias("gone"), (F.count("*") > 1).alias("repeated"))
+        .where("gone OR repeated").select("doc_id", "gone").write.parquet(f"{path}/marked")
+    )
+    # Read from files, whose size is known, so that few marked ids don't shuffle the texts.
+    marked = docs.sparkSession.read.parquet(f"{path}/marked")
+    once = docs.join(marked.where("NOT gone"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked, "doc_id", "left_anti").unionByName(once).select(docs.columns)
