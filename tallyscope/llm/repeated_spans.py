@@ -26,14 +26,31 @@ from tallyscope.llm.text import Words, blocks, range_hashes
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
-#: A sentence of more than ``MIN_WORDS`` words also ends at every word whose hash this divides, so
-#: that a passage within it is found wherever it stands.
-LONG_STEP = 6
+#: A sentence of more than ``MIN_WORDS`` words also ends at the word with the least hash of every so
+#: many words in a row. Equal passages are thus cut at equal words, at most so many apart, and one of
+#: 50 words holds a span wherever it stands.
+REACH = 11
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
 
 
+def _least_in_reach(hashes: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """Whether each word has the least hash of some ``REACH`` words in a row within its sentence."""
+    m = len(hashes) - REACH + 1
+    if m <= 0:
+        return np.zeros(len(hashes), bool)
+    least = hashes[:m].copy()
+    for k in range(1, REACH):
+        np.minimum(least, hashes[k: m + k], out=least)
+    least[sentence[:m] != sentence[REACH - 1:]] = 0
+    # A word is the least of a run around it if the greatest of their minima is its own hash.
+    greatest = np.zeros_like(hashes)
+    for k in range(REACH):
+        np.maximum(greatest[k: m + k], least, out=greatest[k: m + k])
+    return greatest == hashes
+
+
 def spans(texts: list[bytes], min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> dict[str, np.ndarray]:
     """Distinct sentence runs of each text: ``doc`` (its index), ``hash``, ``begin`` and ``end``
     (bytes, up to the next word), and ``again`` (an equal run begins earlier in the text)."""
@@ -44,7 +61,7 @@ def spans(texts: list[bytes], min_sentences: int = MIN_SENTENCES, min_words: int
     last = _ENDS[words.data[words.end - 1]] | (lines[following] > lines[words.end])
     hashes = words.hashes()
     size = np.diff(np.concatenate([[0], np.flatnonzero(last) + 1, [n]]))
-    last |= np.repeat(size > min_words, size) & (hashes % np.uint64(LONG_STEP) == 0)
+    last |= np.repeat(size > min_words, size) & _least_in_reach(hashes, np.repeat(np.arange(len(size)), size))
     ends = np.flatnonzero(last) + 1
     starts = np.concatenate([[0], ends[:-1]])
     count = len(ends)
