@@ -40,3 +40,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, a folder within one that ``run_dir`` named and that its run has written, once
+    nothing reads it any more. Works on any file system that Spark reaches."""
+    inside = path.removeprefix(f"{shared_dir(spark)}/")
+    if inside == path or inside.count("/") < 1 or ".." in inside.split("/"):
+        raise ValueError(f"{path} is not a run's folder")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
