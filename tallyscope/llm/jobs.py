@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyscope.llm import (
     decontaminate, language_model, near_duplicates, personal_data, piece_codec, piece_counts, quality_rules,
-    repeated_spans, site_quality, token_files,
+    repeated_spans, similar_vectors, site_quality, token_files, vector_codes,
 )
 from tallyscope.session import run_dir
 
@@ -83,3 +83,13 @@ def write_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality rules and likelihood ratio of every document."""
     return quality_rules.quality_verdicts(_table(spark, folder, "documents"), trusted_ids(spark, folder))
+
+
+def find_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of near-duplicate vectors for every vector."""
+    return similar_vectors.similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Short code of every vector and what it loses, also summed by label."""
+    return vector_codes.codes_by_label(_table(spark, folder, "embeddings"))
