@@ -77,21 +77,20 @@ def with_previous(df: DataFrame, keys: list[str], order_col: str, cols: list[str
     rows are cut into ranges by ``bucket`` (for example ``batch_id div 100000``); each range is
     ordered in its own task, and the first row of a range takes the last row of the nearest
     earlier non-empty range. That carry step works on one row per range, not per row. ``order_col``
-    must be unique within a key, and keys are never NULL (wrap nullable ones in a struct).
+    must be unique within a key; NULL is a key like any other.
     """
     tracked = [order_col] + [c for c in cols if c != order_col]
-    staged = df.withColumn("_bucket", bucket)
-    within = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
+    # A struct is never NULL, so plain equality finds NULL keys too, and the join uses the
+    # partitioning that the ordering made.
+    staged = df.withColumn("_key", F.struct(*keys)).withColumn("_bucket", bucket)
+    within = Window.partitionBy("_key", "_bucket").orderBy(order_col)
     staged = staged.select("*", *[F.lag(c).over(within).alias(f"_lag_{c}") for c in tracked])
-    last = staged.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(*tracked), order_col).alias("_last"))
-    ranges = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = last.select(*keys, "_bucket", F.lag("_last").over(ranges).alias("_carry"))
+    last = staged.groupBy("_key", "_bucket").agg(F.max_by(F.struct(*tracked), order_col).alias("_last"))
+    ranges = Window.partitionBy("_key").orderBy("_bucket")
+    carry = last.select("_key", "_bucket", F.lag("_last").over(ranges).alias("_carry"))
     first_in_range = F.col(f"_s._lag_{order_col}").isNull()
     s, c = staged.alias("_s"), carry.alias("_c")
-    # Plain equality, so that the join uses the partitioning that the ordering made.
-    cond = F.col("_s._bucket") == F.col("_c._bucket")
-    for k in keys:
-        cond = cond & (F.col(f"_s.{k}") == F.col(f"_c.{k}"))
+    cond = (F.col("_s._bucket") == F.col("_c._bucket")) & (F.col("_s._key") == F.col("_c._key"))
     return s.join(c, cond, "left").select(
         *[F.col(f"_s.{name}").alias(name) for name in df.columns],
         *[F.when(first_in_range, F.col(f"_c._carry.{t}")).otherwise(F.col(f"_s._lag_{t}")).alias(f"prev_{t}")

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tallyscope.files import delete
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, shared by all executors.
@@ -44,9 +46,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def remove_run_dir(spark: SparkSession, path: str) -> None:
     """Delete ``path``, a folder within one that ``run_dir`` named and that its run has written, once
-    nothing reads it any more. Works on any file system that Spark reaches."""
+    nothing reads it any more."""
     inside = path.removeprefix(f"{shared_dir(spark)}/")
     if inside == path or inside.count("/") < 1 or ".." in inside.split("/"):
         raise ValueError(f"{path} is not a run's folder")
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    delete(spark, path)

@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyscope.sources.published import current_version, read_version
+
 SCHEMAS: dict[str, T.StructType] = {
     "text_lines": T.StructType([
         T.StructField("line_id", T.LongType()),
@@ -81,7 +83,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the workload as a batch DataFrame (columns pruned and filters pushed by Spark)."""
+    """A table of the workload as a batch DataFrame (columns pruned and filters pushed by Spark).
+
+    In a folder whose tables change together (see ``tallyscope.sources.published``), this is the
+    table as the newest version has it."""
+    version = current_version(spark, folder)
+    if version and name in version["tables"]:
+        return read_version(spark, version, name)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

@@ -11,17 +11,21 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyscope.functions.status import RUNNING, app_event_code, query_event_code
+from tallyscope.functions.status import app_event_code, query_event_code
+from tallyscope.operators import gauges as G
 from tallyscope.operators import metrics as M
 from tallyscope.operators import progress as P
 from tallyscope.operators import words as W
 from tallyscope.sources.metric_lines import format_metric_lines, parse_metric_lines, rejected_metric_lines
 from tallyscope.sources.progress import REPORT_COLUMNS, with_parsed_reports
+from tallyscope.sources.tables import read_table
+from tallyscope.streaming.listener_records import ListenerRecords
 from tallyscope.streaming.sinks import for_each_epoch, read_latest, write_epoch
 
 
@@ -31,90 +35,73 @@ def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
     return writer.start()
 
 
-def running_word_count(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = "10 seconds",
-                       query_name: str | None = None, output_mode: str = "complete") -> StreamingQuery:
-    """Running count of every token since the query began. State holds one row per distinct
-    token (use the RocksDB state store for large vocabularies).
+def running_word_count(lines: DataFrame, checkpoint: str, trigger: str | None = "10 seconds",
+                       query_name: str | None = None, changes: str | None = None) -> StreamingQuery:
+    """Running count of every token since the query began.
 
-    ``complete``: the whole result replaces the table at ``output`` on every trigger (a replayed
-    trigger rewrites it; readers during a rewrite can see it incomplete).
-    ``update``: each trigger appends only the tokens whose count changed, as a changelog under
-    ``output`` whose newest row per token is the total (``read_running_counts``) - the
-    per-trigger write then grows with the batch, not with the vocabulary.
+    The totals live in the stream's own state, one row per distinct token (use the RocksDB state
+    store for large vocabularies). After every trigger the state under ``checkpoint`` is the complete
+    result, for ``read_running_counts`` to read; nothing is written a second time, and a reader never
+    meets a table that is being replaced. With ``changes``, each trigger also appends the totals that
+    it changed to a changelog there (``read_count_changes``), for systems that follow along.
     """
-    counts = W.word_counts(lines)
-    if output_mode == "complete":
-        def emit(result: DataFrame, epoch_id: int) -> None:
-            result.write.mode("overwrite").parquet(output)
-    elif output_mode == "update":
-        def emit(result: DataFrame, epoch_id: int) -> None:
-            write_epoch(result, output, epoch_id)
+    writer = W.word_counts(lines).writeStream.outputMode("update")
+    if changes:
+        writer = writer.foreachBatch(lambda result, epoch_id: write_epoch(result, changes, epoch_id))
     else:
-        raise ValueError(f"output_mode must be 'complete' or 'update', not {output_mode!r}")
-
-    writer = counts.writeStream.outputMode(output_mode).foreachBatch(emit)
+        writer = writer.format("noop")
     if query_name:
         writer = writer.queryName(query_name)
     return _start(writer, checkpoint, trigger)
 
 
-def read_running_counts(spark: SparkSession, output: str, output_mode: str = "complete") -> DataFrame:
-    """word, count written by ``running_word_count`` in either output mode."""
-    if output_mode == "complete":
-        return spark.read.parquet(output)
-    return read_latest(spark, output, ["word"], ["epoch"]).select("word", "count")
+def read_running_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """word, count: all totals of ``running_word_count`` as of its last finished trigger."""
+    return spark.read.format("statestore").load(checkpoint).select("key.word", "value.count")
+
+
+def read_count_changes(spark: SparkSession, changes: str) -> DataFrame:
+    """word, count: the totals that the changelog of ``running_word_count`` adds up to."""
+    return read_latest(spark, changes, ["word"], ["epoch"]).select("word", "count")
 
 
-def microbatch_word_count(lines: DataFrame, output: str, checkpoint: str, app_id: str = "microbatch_word_count",
-                          trigger: str | None = "5 seconds", preview: int = 10,
-                          app_name: str = "wordapp") -> StreamingQuery:
+def microbatch_word_count(lines: DataFrame, output: str, checkpoint: str, records: ListenerRecords,
+                          trigger: str | None = "5 seconds", preview: int = 10, app_name: str = "wordapp") -> StreamingQuery:
     """Token counts per 5-second batch of arrival time, with a preview and health records.
 
     Each micro-batch writes its own partial counts per (batch_start, word) under
     ``output/counts``; a batch's final count is the sum of its partials (``read_batch_counts``).
     No window state is kept, so rows hours late still count and state does not grow.
-    Each micro-batch also writes the first ``preview`` rows of every batch it touched
-    (``output/preview``) and its own listener-style records (``output/batches`` and
-    ``output/batch_inputs``, one input stream 0), which the batch-health operators read, and
-    its gauges - status, last-batch records and process rate - as metric lines
-    (``output/gauges``).
+    Then it writes, for every batch that it touched, the first ``preview`` rows of the counts so far
+    (``output/preview``), adds the batches to the app's own ``records``, and publishes the app's
+    gauges - status, last-batch records and process rate - as metric lines (``output/gauges``).
     """
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        submitted = int(time.time() * 1000)
-        counts = W.batch_word_counts(batch).persist()
-        write_epoch(counts, f"{output}/counts", epoch_id)
-        write_epoch(W.batch_preview(counts, preview), f"{output}/preview", epoch_id)
-        records = batch.count()
-        counts.unpersist()
-        ended = int(time.time() * 1000)
-        spark = batch.sparkSession
-        rows = spark.createDataFrame(
-            [(app_id, epoch_id, submitted, submitted, ended)],
-            "app_id string, batch_id bigint, submitted_ms bigint, started_ms bigint, ended_ms bigint",
-        )
-        write_epoch(rows, f"{output}/batches", epoch_id)
-        inputs = spark.createDataFrame([(app_id, epoch_id, 0, records)],
-                                       "app_id string, batch_id bigint, stream_id int, num_records bigint")
-        write_epoch(inputs, f"{output}/batch_inputs", epoch_id)
-        # Health gauges of this batch as plaintext metric lines for a metrics receiver.
-        delay = ended - submitted
-        rate = records / delay * 1000.0 if delay > 0 else 0.0
-        gauges = spark.createDataFrame(
-            [(f"{app_id}.driver.{app_name}.StreamingMetrics.streaming.{g}", float(v), ended)
-             for g, v in [("applicationStatus", RUNNING), ("lastCompletedBatch_records", records),
-                          ("lastCompletedBatch_processRate", rate)]],
-            "path string, value double, ended_ms bigint",
-        ).select("path", "value", F.timestamp_millis("ended_ms").alias("ts"))
+        spark, started = batch.sparkSession, int(time.time() * 1000)
+        write_epoch(W.batch_word_counts(batch), f"{output}/counts", epoch_id)
+        touched = W.with_batch_start(batch).groupBy("batch_start").agg(F.count(F.lit(1)).alias("num_records")).persist()
+        first, last = touched.agg(F.min("batch_start"), F.max("batch_start")).first()
+        so_far = read_batch_counts(spark, output, first, last).join(touched, "batch_start", "left_semi")
+        write_epoch(W.batch_preview(so_far, preview), f"{output}/preview", epoch_id)
+        number = F.floor(F.unix_seconds("batch_start") / W.BATCH_SECONDS)
+        records.add_batches(touched.select(number.alias("batch_id"), "num_records"), (checkpoint, epoch_id), started, started)
+        touched.unpersist()
+        health = G.microbatch_app_health(*[read_table(spark, records.tables.folder, n)
+                                           for n in ("app_events", "batches", "batch_inputs", "input_streams")])
+        gauges = G.gauge_metric_paths(G.app_gauge_snapshot(health), F.lit(time.time()).cast("timestamp"), app_name)
         write_epoch(format_metric_lines(gauges), f"{output}/gauges", epoch_id, fmt="text")
 
     writer = lines.select("ts", "value").writeStream.foreachBatch(for_each_epoch(run))
     return _start(writer, checkpoint, trigger)
 
 
-def read_batch_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Final per-batch counts of ``microbatch_word_count``: the partial counts summed."""
+def read_batch_counts(spark: SparkSession, output: str, first: datetime | None = None, last: datetime | None = None) -> DataFrame:
+    """Final per-batch counts of ``microbatch_word_count``, of the batches from ``first`` to ``last`` or
+    of all: the partial counts summed."""
     partials = spark.read.parquet(f"{output}/counts/epoch=*")
+    if first is not None:
+        partials = partials.where(F.col("batch_start").between(F.lit(first), F.lit(last)))
     return partials.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 

@@ -2,52 +2,86 @@
 
 A running query holds only its newest reports. The recorder here is told of each event as it
 happens and appends it to two stored tables, ``query_events`` and ``progress_log``, in the layout
-that the health jobs read.
+that the health jobs read. Taking an event costs no more than putting it in a queue, so queries with
+many short triggers aren't held up; a thread of its own writes what has come in, in groups.
 """
 
 from __future__ import annotations
 
 import datetime
+import queue
 import threading
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from tallyscope.sources.tables import SCHEMAS, table_path
 
+#: Seconds for which events are gathered before they are written.
+GROUP_SECONDS = 2.0
+
 
 class TelemetryRecorder(StreamingQueryListener):
     """Appends the events of all queries of ``spark`` to the tables under ``folder``.
 
-    Use it as a context; ``wait_for`` returns once a query's last event is stored."""
+    Use it as a context: on leaving, all events that have come in are stored. Events arrive a little
+    after they happen, so wait for a query's last one with ``wait_for``. If a write fails, that and
+    leaving the context raise its error."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._seq: Counter[str] = Counter()
         self._names: dict[str, str | None] = {}
-        self._ended: set[str] = set()
+        self._waiting: queue.Queue = queue.Queue()
+        self._stored: set[str] = set()
         self._change = threading.Condition()
+        self._error: Exception | None = None
+        self._closing = threading.Event()
+        self._writer = threading.Thread(target=self._write, daemon=True)
 
     def __enter__(self) -> TelemetryRecorder:
         for name in ("query_events", "progress_log"):
-            self.spark.createDataFrame([], SCHEMAS[name]).write.mode("append").parquet(table_path(self.folder, name))
+            self._append(name, [])
+        self._writer.start()
         self.spark.streams.addListener(self)
         return self
 
     def __exit__(self, *error) -> None:
         self.spark.streams.removeListener(self)
-
-    def _store(self, name: str, *values) -> None:
-        columns = [F.lit(v).cast(field.dataType).alias(field.name) for v, field in zip(values, SCHEMAS[name], strict=True)]
-        self.spark.range(0, 1, 1, 1).select(*columns).write.mode("append").parquet(table_path(self.folder, name))
+        self._closing.set()
+        self._writer.join()
+        if self._error and not error[0]:
+            raise self._error
+
+    def _append(self, name: str, rows: list[tuple]) -> None:
+        frame = self.spark.createDataFrame(rows, SCHEMAS[name])
+        frame.coalesce(1).write.mode("append").parquet(table_path(self.folder, name))
+
+    def _write(self) -> None:
+        """Store what comes in, group by group, until the context ends and nothing is left."""
+        while not (self._closing.is_set() and self._waiting.empty()):
+            self._closing.wait(GROUP_SECONDS)
+            rows, ended = defaultdict(list), set()
+            while not self._waiting.empty():
+                name, row, last = self._waiting.get()
+                rows[name].append(row)
+                ended |= {row[0]} if last else set()
+            try:
+                for name, group in rows.items():
+                    self._append(name, group)
+            except Exception as error:
+                self._error = error
+            with self._change:
+                self._stored |= ended
+                self._change.notify_all()
 
     def _event(self, kind: str, query_id, run_id, error: str | None = None) -> None:
         key = str(query_id)
         self._seq[key] += 1
         now = datetime.datetime.now(datetime.timezone.utc)
-        self._store("query_events", key, self._seq[key], now, kind, str(run_id), self._names.get(key), error)
+        self._waiting.put(("query_events", (key, self._seq[key], now, kind, str(run_id), self._names.get(key), error),
+                           kind == "query_terminated"))
 
     def onQueryStarted(self, event) -> None:
         self._names[str(event.id)] = event.name
@@ -56,7 +90,7 @@ class TelemetryRecorder(StreamingQueryListener):
     def onQueryProgress(self, event) -> None:
         report = event.progress
         now = datetime.datetime.now(datetime.timezone.utc)
-        self._store("progress_log", now, f"{report.id}.jsonl", report.json)
+        self._waiting.put(("progress_log", (now, f"{report.id}.jsonl", report.json), False))
         self._event("query_progress", report.id, report.runId)
 
     def onQueryIdle(self, event) -> None:
@@ -64,12 +98,11 @@ class TelemetryRecorder(StreamingQueryListener):
 
     def onQueryTerminated(self, event) -> None:
         self._event("query_terminated", event.id, event.runId, event.exception)
-        with self._change:
-            self._ended.add(str(event.id))
-            self._change.notify_all()
 
     def wait_for(self, query_id: str, seconds: float = 600) -> None:
-        """Block until the end of the query is stored; events arrive a little after they happen."""
+        """Block until the end of the query is stored."""
         with self._change:
-            if not self._change.wait_for(lambda: query_id in self._ended, seconds):
+            if not self._change.wait_for(lambda: query_id in self._stored or self._error, seconds):
                 raise TimeoutError(f"the end of query {query_id} was not recorded within {seconds} s")
+        if self._error:
+            raise self._error

@@ -10,6 +10,7 @@ from tallyscope.operators import words as W
 from tallyscope.plans import streams as S
 from tallyscope.sources.tables import read_parquet_stream, read_table
 from tallyscope.streaming import jobs as J
+from tallyscope.streaming.listener_records import ListenerRecords
 
 
 def same_rows(a, b) -> bool:
@@ -45,9 +46,11 @@ def test_running_count_survives_restart(spark, odd, stream_dirs):
     for wave in range(2):
         _wave(spark, d["staging"], d["landing"], wave)
         stream = read_parquet_stream(spark, f"{d['landing']}/*", "text_lines", max_files_per_trigger=1)
-        q = J.running_word_count(stream, d["out"], d["checkpoint"], trigger=None)
+        q = J.running_word_count(stream, d["checkpoint"], trigger=None)
         q.awaitTermination()
-    assert same_rows(spark.read.parquet(d["out"]), W.word_counts(lines))
+        landed = spark.read.parquet(f"{d['landing']}/*")
+        assert same_rows(J.read_running_counts(spark, d["checkpoint"]), W.word_counts(landed))
+    assert same_rows(J.read_running_counts(spark, d["checkpoint"]), W.word_counts(lines))
 
 
 def test_microbatch_counts_survive_restart(spark, odd, stream_dirs):
@@ -57,12 +60,17 @@ def test_microbatch_counts_survive_restart(spark, odd, stream_dirs):
     for wave in range(2):
         _wave(spark, d["staging"], d["landing"], wave)
         stream = read_parquet_stream(spark, f"{d['landing']}/*", "text_lines", max_files_per_trigger=1)
-        J.microbatch_word_count(stream, d["out"], d["checkpoint"], trigger=None).awaitTermination()
-    assert same_rows(J.read_batch_counts(spark, d["out"]), W.batch_word_counts(lines))
-    batches = spark.read.parquet(f"{d['out']}/batches/epoch=*")
-    inputs = spark.read.parquet(f"{d['out']}/batch_inputs/epoch=*")
+        with ListenerRecords(spark, d["staging"], "counts") as records:
+            J.microbatch_word_count(stream, d["out"], d["checkpoint"], records, trigger=None).awaitTermination()
+    counts = W.batch_word_counts(lines)
+    assert same_rows(J.read_batch_counts(spark, d["out"]), counts)
+    batches, inputs = (read_table(spark, d["staging"], n) for n in ("batches", "batch_inputs"))
     assert inputs.agg(F.sum("num_records")).first()[0] == lines.count()
-    assert batches.count() == 2
+    assert batches.count() == inputs.count() == W.with_batch_start(lines).select("batch_start").distinct().count()
+    # A batch's newest preview is that of its final counts, though its rows came in two waves.
+    previews = spark.read.option("basePath", f"{d['out']}/preview").parquet(f"{d['out']}/preview/epoch=*")
+    newest = previews.join(previews.groupBy("batch_start").agg(F.max("epoch").alias("epoch")), ["batch_start", "epoch"]).drop("epoch")
+    assert same_rows(newest, W.batch_preview(counts))
 
 
 def test_landing_is_exactly_once_across_restart(spark, odd, stream_dirs):
@@ -112,7 +120,7 @@ def test_published_progress_parses(spark, odd, stream_dirs):
     lines = read_table(spark, odd, "text_lines")
     land_in_parts(lines, d["landing"], 1, "line_id")
     stream = read_parquet_stream(spark, f"{d['landing']}/*", "text_lines")
-    q = J.running_word_count(stream, d["out"], d["checkpoint"], trigger=None, query_name="word_totals")
+    q = J.running_word_count(stream, d["checkpoint"], trigger=None, query_name="word_totals")
     q.awaitTermination()
     log = J.progress_lines(spark, q, "progress/word_totals.jsonl")
     assert rejected_progress_lines(log).count() == 0
@@ -161,7 +169,8 @@ def test_microbatch_gauges_are_metric_lines(spark, odd, stream_dirs):
     d = stream_dirs
     land_in_parts(read_table(spark, odd, "text_lines"), d["landing"], 1, "line_id")
     stream = read_parquet_stream(spark, f"{d['landing']}/*", "text_lines")
-    J.microbatch_word_count(stream, d["out"], d["checkpoint"], trigger=None).awaitTermination()
+    with ListenerRecords(spark, d["staging"], "counts") as records:
+        J.microbatch_word_count(stream, d["out"], d["checkpoint"], records, trigger=None).awaitTermination()
     lines = spark.read.text(f"{d['out']}/gauges/epoch=*").withColumn("received_at", F.current_timestamp())
     series = map_spark_metrics(parse_metric_lines(lines)).collect()
     assert sorted(r.qty for r in series) == ["applicationStatus", "lastCompletedBatch_processRate",
@@ -176,8 +185,8 @@ def test_running_count_update_mode_survives_restart(spark, odd, stream_dirs):
     for wave in range(3):
         _wave(spark, d["staging"], d["landing"], wave)
         stream = read_parquet_stream(spark, f"{d['landing']}/*", "text_lines", max_files_per_trigger=1)
-        J.running_word_count(stream, d["out"], d["checkpoint"], trigger=None, output_mode="update").awaitTermination()
-    assert same_rows(J.read_running_counts(spark, d["out"], "update"), W.word_counts(lines))
+        J.running_word_count(stream, d["checkpoint"], trigger=None, changes=d["out"]).awaitTermination()
+    assert same_rows(J.read_count_changes(spark, d["out"]), W.word_counts(lines))
 
 
 def test_watermark_drops_late_rows_and_emits_closed_windows(spark, tmp_path):
