@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,18 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int | str | None) -> Iterator[None]:
+    """Give a setting another value for a while; None leaves it alone."""
+    before = spark.conf.get(name)
+    if value is not None:
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyscope.files import file_names
 from tallyscope.functions.status import app_event_code, query_event_code
 from tallyscope.operators import gauges as G
 from tallyscope.operators import metrics as M
 from tallyscope.operators import progress as P
 from tallyscope.operators import words as W
+from tallyscope.session import setting
 from tallyscope.sources.metric_lines import format_metric_lines, parse_metric_lines, rejected_metric_lines
 from tallyscope.sources.progress import REPORT_COLUMNS, with_parsed_reports
 from tallyscope.sources.tables import read_table
@@ -36,14 +38,16 @@ def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
 
 
 def running_word_count(lines: DataFrame, checkpoint: str, trigger: str | None = "10 seconds",
-                       query_name: str | None = None, changes: str | None = None) -> StreamingQuery:
+                       query_name: str | None = None, changes: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Running count of every token since the query began.
 
     The totals live in the stream's own state, one row per distinct token (use the RocksDB state
     store for large vocabularies). After every trigger the state under ``checkpoint`` is the complete
     result, for ``read_running_counts`` to read; nothing is written a second time, and a reader never
-    meets a table that is being replaced. With ``changes``, each trigger also appends the totals that
-    it changed to a changelog there (``read_count_changes``), for systems that follow along.
+    meets a table that is being replaced. With ``changes``, each trigger also appends the totals that it
+    changed to a changelog there (``read_count_changes``), for systems that follow along.
+    ``partitions`` of the state (by default as many as the session shuffles to) are fixed by the first
+    run; every trigger pays for each of them.
     """
     writer = W.word_counts(lines).writeStream.outputMode("update")
     if changes:
@@ -52,11 +56,14 @@ def running_word_count(lines: DataFrame, checkpoint: str, trigger: str | None =
         writer = writer.format("noop")
     if query_name:
         writer = writer.queryName(query_name)
-    return _start(writer, checkpoint, trigger)
+    with setting(lines.sparkSession, "spark.sql.shuffle.partitions", partitions):
+        return _start(writer, checkpoint, trigger)
 
 
 def read_running_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
     """word, count: all totals of ``running_word_count`` as of its last finished trigger."""
+    if not file_names(spark, f"{checkpoint}/commits"):
+        return spark.createDataFrame([], "word string, count bigint")
     return spark.read.format("statestore").load(checkpoint).select("key.word", "value.count")
 
 
