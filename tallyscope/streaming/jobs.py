@@ -13,23 +13,28 @@ import time
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyscope.files import file_names
-from tallyscope.functions.status import app_event_code, query_event_code
+from tallyscope.functions.status import WAITING, app_event_code, query_event_code, status_name
 from tallyscope.operators import gauges as G
 from tallyscope.operators import metrics as M
 from tallyscope.operators import progress as P
+from tallyscope.operators import silence as S
 from tallyscope.operators import words as W
 from tallyscope.session import setting
 from tallyscope.sources.metric_lines import format_metric_lines, parse_metric_lines, rejected_metric_lines
 from tallyscope.sources.progress import REPORT_COLUMNS, with_parsed_reports
+from tallyscope.sources.published import Layout, PublishedTables, current_version, read_version
 from tallyscope.sources.tables import read_table
 from tallyscope.streaming.listener_records import ListenerRecords
 from tallyscope.streaming.sinks import for_each_epoch, read_latest, write_epoch
 
+#: Parts in which tables of one row per job are kept.
+STATUS_PARTS = 16
+
 
 def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -140,39 +145,76 @@ def line_landing(lines: DataFrame, output: str, checkpoint: str, trigger: str |
     return _start(writer, checkpoint, trigger)
 
 
-def _status_changes(events: DataFrame, key: str, code) -> DataFrame:
-    setting = code.isNotNull()
-    return events.groupBy(key).agg(
-        F.coalesce(F.max_by(code, F.when(setting, F.col("seq"))), F.lit(0)).cast("int").alias("status_code"),
-        F.coalesce(F.max(F.when(setting, F.col("seq"))), F.lit(-1)).alias("status_seq"),
-    )
+def _status_table(events: DataFrame, key: str, code: Callable[[], Column], output: str, checkpoint: str,
+                  trigger: str | None) -> StreamingQuery:
+    """Merge each micro-batch's last status-setting event per ``key`` into the published table
+    ``status``: ``key``, ``status_code`` and ``status_seq``, the number of the event that set it."""
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.max_by("status_code", "status_seq").alias("status_code"), F.max("status_seq").alias("status_seq"))
 
-def _changelog_sink(output: str):
-    def run(changed: DataFrame, epoch_id: int) -> None:
-        write_epoch(changed.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")), output, epoch_id)
+    tables = PublishedTables(events.sparkSession, output, {"status": Layout(f"pmod(xxhash64({key}), {STATUS_PARTS})", newest)})
 
-    return for_each_epoch(run)
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        setting = code().isNotNull()
+        changes = batch.select(key, F.coalesce(code(), F.lit(WAITING)).alias("status_code"),
+                               F.when(setting, F.col("seq")).otherwise(-1).cast("long").alias("status_seq"))
+        tables.change({"status": newest(changes)}, (checkpoint, epoch_id))
+
+    return _start(events.writeStream.foreachBatch(run), checkpoint, trigger)
 
 
 def stream_query_status(events: DataFrame, output: str, checkpoint: str, trigger: str | None = "5 seconds") -> StreamingQuery:
-    """Keep a status table of all queries up to date from their event stream.
+    """Keep a status table of all queries up to date from their event stream (``read_status``).
 
-    A streaming aggregation keeps, per query, the code and seq of its last status-setting event
-    (so events may arrive in any order); update mode emits only the queries that changed, and
-    each micro-batch appends them to a changelog table whose newest row per query is the status
-    (``read_status_table``). State is one row per query.
-    """
-    changes = _status_changes(events, "query_id", query_event_code())
-    writer = changes.writeStream.outputMode("update").foreachBatch(_changelog_sink(output))
-    return _start(writer, checkpoint, trigger)
+    Events may arrive in any order: the one with the largest number that sets a status wins. A
+    trigger rewrites the parts of the table whose queries it has events of, and readers see the
+    table before or after it; the number of files stays the same however many triggers run."""
+    return _status_table(events, "query_id", query_event_code, output, checkpoint, trigger)
 
 
 def stream_app_status(events: DataFrame, output: str, checkpoint: str, trigger: str | None = "5 seconds") -> StreamingQuery:
     """Keep a status table of micro-batch apps up to date from their listener-event stream."""
-    changes = _status_changes(events, "app_id", app_event_code())
-    writer = changes.writeStream.outputMode("update").foreachBatch(_changelog_sink(output))
-    return _start(writer, checkpoint, trigger)
+    return _status_table(events, "app_id", app_event_code, output, checkpoint, trigger)
+
+
+def read_status(spark: SparkSession, output: str, key: str) -> DataFrame:
+    """key, status_code, status: the present statuses of ``stream_query_status`` or ``stream_app_status``."""
+    version = current_version(spark, output)
+    if version is None:
+        return spark.createDataFrame([], f"{key} string, status_code int, status string")
+    return read_version(spark, version, "status").select(key, "status_code", status_name("status_code").alias("status"))
+
+
+def silent_query_alarms(signs: DataFrame, output: str, checkpoint: str, silence_ms: int = S.SILENCE_MS,
+                        clock: DataFrame | None = None, trigger: str | None = "10 seconds") -> StreamingQuery:
+    """Keep an alarm table of queries that fall silent (``read_alarms``).
+
+    ``signs`` has ``query_id``, ``ts`` and ``ended`` (see ``operators.silence``). Every trigger joins its
+    signs into the queries' spans of life and notes the newest time of all queries; a query that has
+    been silent for longer then has an open alarm, without a row of its own in that trigger. A sign that
+    arrives late takes back the alarm that it disproves. ``clock``, a stream with a ``timestamp`` such
+    as Spark's ``rate`` source, also raises alarms when no query shows any sign at all.
+    """
+    spark = signs.sparkSession
+    layout = Layout(f"pmod(xxhash64(query_id), {STATUS_PARTS})", lambda spans: S.joined_spans(spans, silence_ms))
+    tables = PublishedTables(spark, output, {"spans": layout})
+    if clock is not None:
+        signs = signs.unionByName(clock.select(F.col("timestamp").alias("ts")), allowMissingColumns=True)
+
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        newest = max(batch.agg(F.max(F.unix_micros("ts"))).first()[0] or 0, tables.current()["notes"].get("newest_us", 0))
+        tables.change({"spans": S.spans_of(batch, silence_ms)}, (checkpoint, epoch_id), {"newest_us": newest})
+
+    return _start(signs.writeStream.foreachBatch(for_each_epoch(run)), checkpoint, trigger)
+
+
+def read_alarms(spark: SparkSession, output: str, silence_ms: int = S.SILENCE_MS) -> DataFrame:
+    """query_id, last_sign_ts, raised_ts, cleared_ts: all alarms of ``silent_query_alarms`` by now."""
+    version = current_version(spark, output)
+    if version is None:
+        return spark.createDataFrame([], "query_id string, last_sign_ts timestamp, raised_ts timestamp, cleared_ts timestamp")
+    return S.silence_alarms(read_version(spark, version, "spans"), version["notes"]["newest_us"], silence_ms)
 
 
 def stream_metric_relabel(lines: DataFrame, output: str, quarantine: str, checkpoint: str,

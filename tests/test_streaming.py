@@ -95,7 +95,7 @@ def test_status_tables_in_any_arrival_order(spark, odd, stream_dirs):
         _wave(spark, d["staging"], d["landing"], wave)
         stream = read_parquet_stream(spark, f"{d['landing']}/*", "query_events")
         J.stream_query_status(stream, d["out"], d["checkpoint"], trigger=None).awaitTermination()
-    assert same_rows(S.read_status_table(spark, d["out"], "query_id"), L.query_status(events))
+    assert same_rows(J.read_status(spark, d["out"], "query_id"), L.query_status(events))
 
 
 def test_progress_ingest_keeps_newest_report(spark, odd, stream_dirs):
@@ -239,7 +239,7 @@ def test_app_status_table_in_any_arrival_order(spark, odd, stream_dirs):
         _wave(spark, d["staging"], d["landing"], wave)
         stream = read_parquet_stream(spark, f"{d['landing']}/*", "app_events")
         J.stream_app_status(stream, d["out"], d["checkpoint"], trigger=None).awaitTermination()
-    assert same_rows(S.read_status_table(spark, d["out"], "app_id"), L.app_status(events))
+    assert same_rows(J.read_status(spark, d["out"], "app_id"), L.app_status(events))
 
 
 def test_table_stream_reads_file_or_folder_layout(spark, odd, tmp_path):
