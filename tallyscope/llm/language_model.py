@@ -31,11 +31,11 @@ from tallyscope.session import run_dir
 
 FOLDS, HELD_OUT = 7, 2
 #: Bytes of text in a block, about.
-BLOCK_TEXT = 8 << 20
-#: Classes of context counts, and classes per doubling in the histogram.
-CONTEXTS, STEPS = 40, 4
+BLOCK_TEXT = 4 << 20
+#: Classes of context counts, and classes per doubling in the histogram: enough for any 64-bit count.
+CONTEXTS, STEPS = 65, 4
 _END = np.uint64(0x5851F42D4C957F2D)
-_CELLS = 1 << 8  # classes of one histogram axis
+_CELLS = 1 << 9  # classes of one histogram axis
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -48,6 +48,25 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, whose first bytes are mostly 0."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed, np.uint64), dtype=np.uint64)
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sorted values, and each value's number among them."""
+    order = np.argsort(values)
+    values = values[order]
+    first = np.diff(values, prepend=~values[:1]) != 0
+    number = np.empty(len(values), np.int32)
+    number[order] = np.cumsum(first, dtype=np.int32) - 1
+    return values[first], number
+
+
 class _Tokens:
     """Tokens of a block: for each, its text, whether it is a training token, and the numbers of its
     word and its pair among the block's distinct sorted ``keys``."""
@@ -66,7 +85,9 @@ class _Tokens:
         before = np.concatenate([[_END], token[:-1]])
         # The last bit tells words from pairs; 48 bits do for pairs.
         pair = mixed(before * np.uint64(0x9E3779B97F4A7C15) + token) & ~np.uint64(0xFFFF)
-        self.keys, number = np.unique(np.concatenate([token | np.uint64(1), pair]), return_inverse=True)
+        keys = np.concatenate([token | np.uint64(1), pair])
+        del before, pair, parts
+        self.keys, number = _numbered(keys)
         self.word, self.pair = number[: len(token)], number[len(token):]
 
 
@@ -81,7 +102,7 @@ def _requests(shards: int):
         return pa.table({
             "shard": pa.array(shard[first].astype(np.int64)),
             "block": pa.array(np.full(len(first), key[0].as_py(), np.int64)),
-            "keys": [_pack(tokens.keys[a:b]) for a, b in zip(bounds, bounds[1:])],
+            "keys": [_pack_keys(tokens.keys[a:b]) for a, b in zip(bounds, bounds[1:])],
             "counts": pa.array([_pack(counts[a:b].astype(np.int64)) for a, b in zip(bounds, bounds[1:])], pa.binary()),
         })
 
@@ -91,7 +112,7 @@ def _requests(shards: int):
 def _answers(table: pa.Table) -> pa.Table:
     """Corpus counts in place of each request's own, and how many training words it was the first
     to ask for."""
-    keys = [_unpack(k, np.uint64) for k in table.column("keys").to_pylist()]
+    keys = [_unpack_keys(k) for k in table.column("keys").to_pylist()]
     asked = np.concatenate([_unpack(c, np.int64) for c in table.column("counts").to_pylist()])
     every, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     totals = np.bincount(number, weights=asked).astype(np.int64)
@@ -138,8 +159,8 @@ def _annotate(docs: pa.Table, answers: pa.Table) -> pa.Table:
     bounds = np.concatenate([[0], np.cumsum(tokens.counts)]).astype(np.int32)
 
     def own(number: np.ndarray) -> np.ndarray:
-        _, where, count = np.unique(doc * len(tokens.keys) + number, return_inverse=True, return_counts=True)
-        return count[where]
+        _, where = _numbered(doc * len(tokens.keys) + number)
+        return np.bincount(where)[where]
 
     mine = tokens.train[doc]
     own_word = own(tokens.word)
@@ -186,9 +207,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // BLOCK_TEXT
     train = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS != HELD_OUT, F.lit(False))
+    # Rows without an id spread by their text.
     blocked = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"), "doc_id", "text", train.alias("train")
-    ).repartition(n_blocks, "block")
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"), "doc_id", "text", train.alias("train"))
     answers = (
         blocked.groupBy("block").applyInArrow(_requests(n_blocks), "shard long, block long, keys binary, counts binary")
         .groupBy("shard").applyInArrow(_answers, "shard long, block long, counts binary, types long")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
+#: Bytes whose words are hashed at a time.
+HASHED_BYTES = 1 << 17
 
 WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: ASCII characters other than letters and digits.
@@ -84,7 +86,14 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        return range_hashes(self.data, self.start, self.end)
+        made, at = np.empty(len(self.start), np.uint64), 0
+        while at < len(made):  # a stretch of the text at a time, however long the text
+            first = self.start[at]
+            to = max(int(np.searchsorted(self.end, first + HASHED_BYTES, side="right")), at + 1)
+            stretch = self.data[first:self.end[to - 1]]
+            made[at:to] = range_hashes(stretch, self.start[at:to] - first, self.end[at:to] - first)
+            at = to
+        return made
 
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """How many bytes of each text are flagged."""
