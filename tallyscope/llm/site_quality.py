@@ -6,11 +6,13 @@ each site, and each section within a site, a posterior share of good documents:
 centred on the level above is updated with the group's own documents, so a sparse group stays near
 its parent and a large one speaks for itself. The prior's strength comes from how much groups
 differ (moments over all groups). Last, a document's own evidence is combined with its section's
-share in place of the corpus-wide one.
+share. The document itself is left out of the shares that it is judged by, so it doesn't count twice.
 
 Sites are never gathered in one place, and a large site reaches its sum as one row per task. NULL
-sites or sections form groups of their own; NULL and empty texts have no evidence of their own, so
-they get their section's share. Repeated rows each count and each get a row.
+sites or sections form groups of their own; NULL, empty and blank texts have no evidence, so they add
+nothing to the shares, and their score is their section's share. Repeated rows each count and each get
+a row, an empty table has none. Columns of ``docs`` other than the id, the text and those that name
+sites and sections are not read.
 """
 
 from __future__ import annotations
@@ -106,13 +108,13 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, steps: int = 150, decay:
     return weights, offset
 
 
-def _strength(groups: DataFrame, parent: Column) -> Column:
-    """Prior strength of a level as an aggregate over its groups: ``m (1 - m) / v``, ``v`` being the
-    variance of group shares around their parents beyond what their sizes explain."""
-    noise = parent * (1 - parent) / F.col("_n")
-    between = F.sum(F.col("_n") * (F.pow(F.col("_sum") / F.col("_n") - parent, 2) - noise)) / F.sum("_n")
-    within = F.sum(F.col("_n") * parent * (1 - parent)) / F.sum("_n")
-    return F.least(F.greatest(within / F.greatest(between, F.lit(1e-6)), F.lit(1.0)), F.lit(1e6))
+def _strength(groups: DataFrame, good: Column, count: Column, parent: Column) -> float:
+    """Prior strength of a level: ``m (1 - m) / v``, ``v`` being the variance of group shares around
+    their parents beyond what their sizes explain."""
+    between = F.sum(F.pow(good / count - parent, 2) * count - parent * (1 - parent)) / F.sum(count)
+    within = F.sum(count * parent * (1 - parent)) / F.sum(count)
+    strength = F.least(F.greatest(within / F.greatest(between, F.lit(1e-6)), F.lit(1.0)), F.lit(1e6))
+    return groups.where(count > 0).agg(strength).first()[0] or 1.0
 
 
 def site_quality(
@@ -127,15 +129,14 @@ def site_quality(
             for begin, end, texts in blocks(batch.column(0), batch.column(3)):
                 bucket, doc = features(texts, weights != 0)
                 odds = np.bincount(doc, weights=weights[bucket], minlength=len(texts)) + offset
-                odds[[not text.strip() for text in texts]] = 0.0
-                odds = np.clip(odds, -30, 30)
+                blank = np.array([not text.strip() for text in texts], bool)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).slice(begin, end - begin) for i in range(3)), pa.array(odds)],
+                    [*(batch.column(i).slice(begin, end - begin) for i in range(3)), pa.array(np.clip(odds, -30, 30), mask=blank)],
                     ["doc_id", "site", "section", "odds"])
 
     shared_dir(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = (
+    scored = (  # blank texts have odds of NULL
         docs.select("doc_id", site.cast("string").alias("site"), section.cast("string").alias("section"), "text")
         .mapInArrow(score, f"doc_id {kind}, site string, section string, odds double")
         .withColumn("text_score", 1 / (1 + F.exp(-F.col("odds"))))
@@ -143,24 +144,29 @@ def site_quality(
     )
     # NULL groups join like any other.
     named = scored.withColumns({c: F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in ("site", "section")})
-    sections = named.groupBy("site", "section").agg(F.sum("text_score").alias("_sum"), F.count("*").alias("_n"))
-    sites = sections.groupBy("site").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
-    total = sites.agg(F.sum("_sum") / F.sum("_n")).first()[0]
+    sections = named.groupBy("site", "section").agg(
+        F.coalesce(F.sum("text_score"), F.lit(0.0)).alias("_sum"), F.count("text_score").alias("_n"))
+    sites = sections.groupBy("site").agg(F.sum("_sum").alias("_site_sum"), F.sum("_n").alias("_site_n"))
+    total = sites.agg(F.sum("_site_sum") / F.sum("_site_n")).first()[0]
     everywhere = F.lit(0.5 if total is None else total)
-    strength = sites.agg(_strength(sites, everywhere)).first()[0]
-    sites = sites.select(
-        "site", ((F.col("_sum") + F.lit(strength) * everywhere) / (F.col("_n") + F.lit(strength))).alias("site_share"))
+    of_sites = F.lit(_strength(sites, F.col("_site_sum"), F.col("_site_n"), everywhere))
     sections = sections.join(sites, "site")
-    strength = sections.agg(_strength(sections, F.col("site_share"))).first()[0]
-    sections = sections.select(
-        "site", "section", "site_share",
-        ((F.col("_sum") + F.lit(strength) * F.col("site_share")) / (F.col("_n") + F.lit(strength))).alias("section_share"))
+    site_share = (F.col("_site_sum") + of_sites * everywhere) / (F.col("_site_n") + of_sites)
+    of_sections = F.lit(_strength(sections, F.col("_sum"), F.col("_n"), site_share))
+
+    own, one = F.coalesce("text_score", F.lit(0.0)), F.when(F.col("odds").isNull(), 0).otherwise(1)
+    site_share = (F.col("_site_sum") - own + of_sites * everywhere) / (F.col("_site_n") - one + of_sites)
+    section_share = (F.col("_sum") - own + of_sections * F.col("site_share")) / (F.col("_n") - one + of_sections)
 
     def logit(p: Column) -> Column:
         p = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
         return F.log(p / (1 - p))
 
-    combined = F.col("odds") + logit(F.col("section_share")) - logit(everywhere)
-    return named.join(sections, ["site", "section"]).select(
-        "doc_id", "text_score", "site_share", "section_share", (1 / (1 + F.exp(-combined))).alias("score"),
-    ).withColumn("kept", F.col("score") >= threshold)
+    # The classifier is fitted as if half of all documents were good, so its odds bring no share along.
+    combined = F.coalesce("odds", F.lit(0.0)) + logit(F.col("section_share"))
+    return (
+        named.join(sections, ["site", "section"]).withColumn("site_share", site_share).withColumn("section_share", section_share)
+        .select("doc_id", F.coalesce("text_score", F.lit(0.5)).alias("text_score"), "site_share", "section_share",
+                (1 / (1 + F.exp(-combined))).alias("score"))
+        .withColumn("kept", F.col("score") >= threshold)
+    )
