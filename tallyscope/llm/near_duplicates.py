@@ -1,8 +1,9 @@
 """Near-duplicate documents by consistent weighted sampling over TF-IDF word shingles.
 
 1. A document is its five-word shingles, weighted by count times inverse document frequency. The
-   latter comes from a hashed table of fixed size that covers every document; it runs from 1 (in all
-   documents) to 3 (in a quarter or fewer), so that a large family of copies keeps its weight.
+   latter comes from a hashed table of fixed size that covers every document. A family of copies
+   counts about once in it, or its own text would weigh next to nothing: documents that share the
+   least of their shingle hashes with many others count for less.
 2. Improved consistent weighted sampling draws one shingle for each of 160 bins, likewise for equal
    weights; two documents agree in a bin about as often as their weighted Jaccard similarity. A bin
    draws from the shingles that fall into it, or from all of them if none does, so that this holds
@@ -23,7 +24,7 @@ id are one document with all its texts. Columns other than the id and the text a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 5
 BUCKETS = 1 << 18
+#: Cells in which families of copies are counted, for each of a few hash functions.
+FAMILIES, FAMILY_HASHES = 1 << 17, 4
 #: Bits of a shingle's hash that are kept.
 BITS = 44
 #: Sketch size in 64-bit words.
@@ -56,26 +59,60 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (both >> np.uint64(BITS)).astype(np.int64), both & np.uint64((1 << BITS) - 1), count
 
 
-def document_frequency_weights(docs: DataFrame) -> np.ndarray:
-    """Weight of each shingle bucket, from all of ``docs``."""
+def _hashed_totals(docs: DataFrame, cells: int, count: Callable[[list[bytes], np.ndarray], None]) -> np.ndarray:
+    """Sum over all texts of what ``count`` adds to an array of ``cells`` numbers."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = np.zeros(BUCKETS + 1, np.int64), 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(cells)
         for batch in batches:
             for _, _, texts in blocks(batch.column(0), batch.column(0)):
-                doc, key, _ = shingles(texts)
-                total[:BUCKETS] += np.bincount((key % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-                n += len(texts)
-        total[BUCKETS] = n
+                count(texts, total)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
+
+    # One row per cell, whatever the size of the corpus.
+    rows = docs.select("text").mapInArrow(run, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(cells)
+    total[rows.cell] = rows.n
+    return total
+
+
+def _family_cells(doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts with shingles, and for each of them the cells of its least shingle hashes under
+    ``FAMILY_HASHES`` hash functions. Near copies have nearly always one in common."""
+    first = np.flatnonzero(np.diff(doc, prepend=-1))
+    least = [np.minimum.reduceat(mixed(key + np.uint64(k + 1 << BITS)), first) % np.uint64(FAMILIES) + np.uint64(k * FAMILIES)
+             for k in range(FAMILY_HASHES)] if len(first) else [np.empty(0, np.uint64)]
+    return doc[first], np.stack(least, 1).astype(np.int64)
+
+
+def document_frequency_weights(docs: DataFrame) -> np.ndarray:
+    """Weight of each shingle bucket, from all of ``docs``: 1 for a shingle in every family of copies,
+    and one more for about every halving of their number."""
+
+    def members(texts: list[bytes], total: np.ndarray) -> None:
+        doc, key, _ = shingles(texts)
+        np.add.at(total, _family_cells(doc, key)[1], 1)
+
+    sizes = _hashed_totals(docs, FAMILIES * FAMILY_HASHES, members)
+    usual = max(sizes.sum() / len(sizes), 1.0)
+    share = (usual / np.maximum(sizes, usual)).astype(np.float32)
+
+    def frequency(texts: list[bytes], total: np.ndarray) -> None:
+        doc, key, _ = shingles(texts)
+        some, cells = _family_cells(doc, key)
+        own = np.zeros(len(texts))
+        own[some] = share[cells].min(1, initial=1)
+        total[:BUCKETS] += np.bincount((key % np.uint64(BUCKETS)).astype(np.int64), weights=own[doc], minlength=BUCKETS)
+        total[BUCKETS] += own.sum()
+
+    total = _hashed_totals(docs, BUCKETS + 1, frequency)
+    return np.log2(1 + np.maximum(total[-1], 1) / np.clip(total[:-1], 1, max(total[-1], 1))).astype(np.float32)
+
 
-    # One row per bucket, whatever the size of the corpus; the last bucket counts documents.
-    rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(BUCKETS + 1)
-    total[rows.bucket] = rows.n
-    rarity = np.log2(max(total[-1], 1) / np.maximum(total[:-1], 1))
-    return (1 + np.clip(rarity, 0, 2)).astype(np.float32)
+def heavy_weight(idf: np.ndarray) -> float:
+    """A weight that nearly all shingle buckets reach."""
+    return float(np.quantile(idf, 0.02))
 
 
 def _weights(key: np.ndarray, count: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -119,19 +156,19 @@ def band_keys(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, n: int) -> n
 
 
 def sketches(doc: np.ndarray, key: np.ndarray, idf: np.ndarray, n: int) -> np.ndarray:
-    """Sketch of each text's shingles of full weight."""
-    full = idf[(key % np.uint64(BUCKETS)).astype(np.int64)] == 3
+    """Sketch of each text's heavy shingles."""
+    full = idf[(key % np.uint64(BUCKETS)).astype(np.int64)] >= heavy_weight(idf)
     bits = SKETCH * 64
     at = doc[full] * bits + (mixed(key[full] + np.uint64(1)) % np.uint64(bits)).astype(np.int64)
     odd = (np.bincount(at, minlength=n * bits) & 1).astype(np.uint8).reshape(n, bits)
     return np.packbits(odd, axis=1).view(np.int64)
 
 
-def _may_be_similar(x: str, y: str, similarity: float) -> Column:
+def _may_be_similar(x: str, y: str, similarity: float, heavy: float) -> Column:
     """False only for pairs below ``similarity``: ``x`` and ``y`` prefix their sketch and weight."""
     differ = sum((F.bit_count(F.col(f"{x}sketch")[k].bitwiseXOR(F.col(f"{y}sketch")[k])) for k in range(SKETCH)), F.lit(0))
     most = (F.col(f"{x}weight") + F.col(f"{y}weight")) * ((1 - similarity) / (1 + similarity))
-    return 3 * differ <= most + 0.01
+    return differ * heavy <= most + 0.01
 
 
 def _similarity(a: bytes, b: bytes) -> float:
@@ -213,6 +250,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near_duplicates")
     kind = docs.schema["doc_id"].dataType.simpleString()
     idf = document_frequency_weights(docs)
+    heavy = heavy_weight(idf)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,7 +284,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     pairs = (
         shared.where("b > a").select("a", "b").distinct()
         .join(a, F.col("a") == F.col("a_doc_id")).join(b, F.col("b") == F.col("b_doc_id"))
-        .where(_may_be_similar("a_", "b_", similarity)).select("a", "b")
+        .where(_may_be_similar("a_", "b_", similarity, heavy)).select("a", "b")
     )
     _links(pairs, docs, idf, similarity).write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
@@ -262,7 +300,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     x, y = strays.where("class != main").alias("x"), strays.alias("y")
     more = x.join(
         y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") != F.col("y.class"))
-        & _may_be_similar("x.", "y.", similarity),
+        & _may_be_similar("x.", "y.", similarity, heavy),
     ).select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
     more.write.parquet(f"{path}/more")
     more = spark.read.parquet(f"{path}/more")
