@@ -7,6 +7,8 @@ each partition and reaches the final aggregate as one row per partition, not one
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tallyscope.operators.ranking import global_rank, running_sum, top_n_per_gro
 from tallyscope.session import shared_dir
 
 BATCH_SECONDS = 5
+#: Summaries of frequent items that the last task merges.
+MERGED_SUMMARIES = 128
 
 
 def tokenize(lines: DataFrame, value: str = "value", keep: list[str] | None = None,
@@ -156,16 +160,24 @@ def approx_distinct_words(lines: DataFrame, value: str = "value", rsd: float = 0
 
 def heavy_hitters(lines: DataFrame, value: str = "value", phi: float = 0.001,
                   eps: float = 0.0001) -> DataFrame:
-    """Tokens whose share of all tokens is at least ``phi``, with their counts.
+    """word, est_count: the tokens whose share of all tokens is at least ``phi``, and perhaps some whose
+    share is above ``phi - eps``. Estimates are at most ``eps`` of all tokens too high.
 
-    Exact counts come from the partial/final aggregation, so every estimate is within any
-    ``eps``; the threshold is a scalar subquery (the token total) evaluated once.
+    Each task keeps a summary of frequent items of a size set by ``eps`` and not by the vocabulary.
+    Summaries merge in two steps, so that the last task gets a fixed number of them.
     """
-    counts = word_counts(lines, value)
-    total = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("count") >= F.lit(phi) * total).select(
-        "word", F.col("count").alias("est_count")
+    # The error of such a summary is 3.5 / size of all tokens; three quarters of its places hold items.
+    size = 2 ** math.ceil(math.log2(3.5 / eps))
+    most = math.ceil(1 / (phi - eps)) + 1
+    summed = (
+        tokenize(lines, value).groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGED_SUMMARIES)).alias("_part"))
+        .agg(F.expr(f"approx_top_k_accumulate(word, {3 * size // 4})").alias("_summary"), F.count(F.lit(1)).alias("_n"))
+        .groupBy(F.lit("all"))  # so that no summaries give no row; they can't be combined
+        .agg(F.expr(f"approx_top_k_combine(_summary, {3 * size // 4})").alias("_summary"), F.sum("_n").alias("_n"))
     )
+    found = summed.select("_n", F.explode(F.expr(f"approx_top_k_estimate(_summary, {most})")).alias("_w"))
+    return found.where(F.col("_w.count") >= F.lit(phi) * F.col("_n")).select(
+        F.col("_w.item").alias("word"), F.col("_w.count").alias("est_count"))
 
 
 def duplicate_deliveries(lines: DataFrame, feed: str = "feed", line_id: str = "line_id") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyscope.operators import batches as B
+from tallyscope.operators.outages import batches_during_outage
 from tallyscope.sources.tables import read_table
 
 
@@ -179,3 +180,24 @@ e AS (SELECT *, spent + max(submitted_ms - spent + work)
     OVER (PARTITION BY app_id ORDER BY submitted_ms, batch_id ROWS UNBOUNDED PRECEDING) AS replay_end FROM s)
 SELECT app_id, batch_id, CAST(replay_end - work AS BIGINT) AS replay_start_ms, CAST(replay_end AS BIGINT) AS replay_end_ms,
   CAST(replay_end - work - submitted_ms AS BIGINT) AS wait_ms FROM e"""
+
+
+def batches_during_receiver_outage(spark: SparkSession, folder: str) -> DataFrame:
+    """app_id, batch_id, stream_id, down_since_ms, num_records: finished batches that ran while a
+    receiver was failing, and what its stream still delivered to them."""
+    return batches_during_outage(*(read_table(spark, folder, n) for n in ("app_events", "batches", "batch_inputs")))
+
+
+BATCHES_DURING_RECEIVER_OUTAGE_SQL = """
+WITH ev AS (SELECT DISTINCT ON (app_id, seq) * FROM app_events),
+errors AS (SELECT app_id, stream_id, seq, ts_ms AS down FROM ev WHERE kind = 'receiver_error' AND stream_id IS NOT NULL),
+ends AS (SELECT e.app_id, e.stream_id, e.seq, e.down, min_by(x.ts_ms, x.seq) AS up, count(x.seq) > 0 AS over, min(x.seq) AS end_seq
+  FROM errors e LEFT JOIN ev x ON x.app_id = e.app_id AND x.seq > e.seq
+    AND (x.kind = 'application_end' OR x.kind = 'receiver_started' AND x.stream_id = e.stream_id) GROUP BY ALL),
+outages AS (SELECT app_id, stream_id, min_by(down, seq) AS down, any_value(up) AS up, bool_or(over) AS over
+  FROM ends GROUP BY app_id, stream_id, end_seq),
+ran AS (SELECT DISTINCT ON (app_id, batch_id) * FROM batches WHERE started_ms IS NOT NULL AND ended_ms IS NOT NULL),
+hit AS (SELECT r.app_id, r.batch_id, o.stream_id, min(o.down) AS down_since_ms FROM ran r JOIN outages o ON r.app_id = o.app_id
+    AND r.ended_ms >= o.down AND (NOT o.over OR r.started_ms < o.up AND o.up > o.down) GROUP BY ALL)
+SELECT h.app_id, h.batch_id, h.stream_id, h.down_since_ms, CAST(coalesce(sum(i.num_records), 0) AS BIGINT) AS num_records
+FROM hit h LEFT JOIN batch_inputs i USING (app_id, batch_id, stream_id) GROUP BY ALL"""

@@ -112,9 +112,9 @@ def approx_distinct_words_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return W.approx_distinct_words(lines, by=["hour_start"])
 
 
-def heavy_hitter_words(spark: SparkSession, folder: str, phi: float = 0.001) -> DataFrame:
-    """word, est_count of tokens holding at least ``phi`` of all tokens."""
-    return W.heavy_hitters(_lines(spark, folder), phi=phi)
+def heavy_hitter_words(spark: SparkSession, folder: str, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
+    """word, est_count of tokens holding at least ``phi`` of all tokens, within ``eps`` of all tokens."""
+    return W.heavy_hitters(_lines(spark, folder), phi=phi, eps=eps)
 
 
 HEAVY_HITTER_WORDS_SQL = f"""

@@ -42,11 +42,13 @@ def current_version(spark: SparkSession, folder: str) -> dict | None:
     return json.loads(read_text(spark, f"{folder}/{_RECORDS}/{max(names)}")) if names else None
 
 
-def read_version(spark: SparkSession, version: dict, name: str) -> DataFrame:
-    """A table as ``version`` has it."""
+def read_version(spark: SparkSession, version: dict, name: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    """A table as ``version`` has it: its parts from ``first`` to ``last``, or all."""
     table = version["tables"][name]
     schema = T.StructType.fromJson(table["schema"])
-    return spark.read.schema(schema).parquet(*table["parts"].values()) if table["parts"] else spark.createDataFrame([], schema)
+    paths = [path for part, path in table["parts"].items()
+             if (first is None or int(part) >= first) and (last is None or int(part) <= last)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 class PublishedTables:

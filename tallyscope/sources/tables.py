@@ -69,6 +69,21 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("received_at", T.TimestampType()),
         T.StructField("value", T.StringType()),
     ]),
+    "run_samples": T.StructType([
+        T.StructField("sample_id", T.LongType()),
+        T.StructField("query_id", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("heap_used_bytes", T.LongType()),
+        T.StructField("heap_max_bytes", T.LongType()),
+        T.StructField("gc_ms", T.LongType()),
+        T.StructField("failed_tasks", T.LongType()),
+        T.StructField("source_lag_rows", T.LongType()),
+    ]),
+    "executor_lines": T.StructType([
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("value", T.StringType()),
+    ]),
     "metric_rules": T.StructType([
         T.StructField("rule_no", T.IntegerType()),
         T.StructField("pattern", T.StringType()),
