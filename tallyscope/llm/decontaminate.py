@@ -9,7 +9,8 @@ query, so one pass over a document's words leaves only the few places worth comp
 carry their neighbouring words along. The windows are then joined by anchor and compared word by
 word. Documents are read once and never shuffled; only their counts and candidate places are. A
 benchmark with more than ``MAX_ANCHORS`` anchors is not sent to every task: then every word is a
-candidate place, and Spark joins the two sides by its usual means.
+candidate place. Windows are sent to every task if there are ``MAX_WINDOWS`` at most; else Spark joins
+the two sides by its usual means.
 
 NULL and empty texts have no words and no hits; neither have items without words. Rows that are
 equal in id and text count as one document. Other columns are passed over, whatever their names.
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 10
-MAX_ANCHORS = 100_000
+MAX_ANCHORS, MAX_WINDOWS = 100_000, 200_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -65,9 +66,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) ->
     """One row per document: ``doc_id``, ``n_words``, ``hits`` (0-based positions of hit words, in
     order), ``items`` (ids of items found, sorted as strings) and ``_text``, a hash of the text."""
     windows = benchmark_windows(benchmark, size)
-    anchors = [r[0] for r in windows.select("anchor").distinct().limit(MAX_ANCHORS + 1).collect()]
-    small = len(anchors) <= MAX_ANCHORS
-    places = _places(docs, anchors if small else None, size)
+    counts = windows.groupBy("anchor").count().limit(MAX_ANCHORS + 1).collect()
+    anchors = [r[0] for r in counts] if len(counts) <= MAX_ANCHORS else None
+    small = anchors is not None and sum(r[1] for r in counts) <= MAX_WINDOWS
+    places = _places(docs, anchors, size)
     place = F.col("_place")
     begin = place["at"] - F.col("before")
     same = (begin >= place["first"]) & (
