@@ -119,3 +119,16 @@ def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str) ->
         .withColumn(out_col, F.col("_offset") + F.sum(value_col).over(within))
         .drop("_pid", "_offset")
     )
+
+
+def with_session(spans: DataFrame, keys: list[str], gap_ms: int, session_col: str = "_session") -> DataFrame:
+    """``spans`` (``first_ts`` to ``last_ts``) with the number of the session that each belongs to: one
+    that begins more than ``gap_ms`` after all earlier ones of its key have ended opens a new session.
+
+    A key's spans are ordered in one task, so join what a busy key has day by day first; sessions of
+    days are spans again."""
+    in_order = Window.partitionBy(*keys).orderBy("first_ts", "last_ts")
+    reach = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.unix_micros("first_ts") - F.unix_micros(reach) > 1000 * gap_ms, F.lit(True))
+    return spans.withColumn("_opens", opens.cast("int")).withColumn(
+        session_col, F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).drop("_opens")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyscope.operators.ranking import with_session
+
 SILENCE_MS = 15_000
 #: Length of the ranges in which a query's times are ordered on their own.
 RANGE_SECONDS = 86_400
@@ -24,13 +26,8 @@ def signs_of_life(reports: DataFrame, query_events: DataFrame) -> DataFrame:
 
 def _joined(spans: DataFrame, keys: list[str], silence_ms: int) -> DataFrame:
     """``spans`` of equal ``keys`` that lie no more than the silence apart, as one."""
-    in_order = Window.partitionBy(*keys).orderBy("first_ts", "last_ts")
-    reach = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.coalesce(F.unix_micros("first_ts") - F.unix_micros(reach) > 1000 * silence_ms, F.lit(True))
-    numbered = spans.withColumn("_new", begins.cast("int")).withColumn(
-        "_span", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     last = F.max(F.struct("last_ts", "ended")).alias("_last")
-    return numbered.groupBy(*keys, "_span").agg(F.min("first_ts").alias("first_ts"), last).select(
+    return with_session(spans, keys, silence_ms).groupBy(*keys, "_session").agg(F.min("first_ts").alias("first_ts"), last).select(
         *keys, "first_ts", "_last.last_ts", "_last.ended")
 
 

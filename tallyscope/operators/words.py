@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyscope.functions.timebuckets import floor_seconds
+from tallyscope.functions.timebuckets import floor_seconds, utc_day
 from tallyscope.functions.tokens import normalized_words, split_tokens, token_count
 from tallyscope.operators.ranking import global_rank, running_sum, top_n_per_group
 from tallyscope.session import shared_dir
@@ -146,6 +146,27 @@ def normalized_word_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+def trending_words(lines: DataFrame, top: int = 10) -> DataFrame:
+    """day, word, count, expected, score: the ``top`` words of each UTC day whose use rose most against all
+    earlier days. Copies of a line (equal ``line_id``) count once.
+
+    ``expected`` is one more than the uses that the word's earlier share would give, and ``score`` the
+    surplus in units of its square root. A word has one row a day at most before days are compared."""
+    uses = (
+        lines.dropDuplicates(["line_id"]).where("value IS NOT NULL").select(utc_day("ts").alias("day"), F.explode(normalized_words("value")).alias("word"))
+        .groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
+    )
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = uses.groupBy("day").agg(F.sum("count").alias("_all")).select("day", "_all", F.sum("_all").over(earlier).alias("_before"))  # a row a day
+    word_earlier = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    share = F.coalesce(F.sum("count").over(word_earlier), F.lit(0)).alias("_uses")
+    compared = uses.select("day", "word", "count", share).join(days.where("_before > 0"), "day").withColumn(
+        "expected", 1 + F.col("_all") * F.col("_uses") / F.col("_before"))
+    scored = compared.withColumn("score", (F.col("count") - F.col("expected")) / F.sqrt("expected"))
+    return top_n_per_group(scored, ["day"], [F.desc("score"), F.asc("word")], top, salt_cols=["word"]).select(
+        "day", "word", "count", "expected", "score")
+
+
 def approx_distinct_words(lines: DataFrame, value: str = "value", rsd: float = 0.01,
                           by: list[str] | None = None) -> DataFrame:
     """HyperLogLog++ estimate of distinct tokens (relative standard deviation ``rsd``).

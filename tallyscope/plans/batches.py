@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyscope.operators import batches as B
+from tallyscope.operators import incidents as I
 from tallyscope.operators.outages import batches_during_outage
+from tallyscope.sources.metric_lines import parse_metric_lines
 from tallyscope.sources.tables import read_table
 
 
@@ -201,3 +203,23 @@ hit AS (SELECT r.app_id, r.batch_id, o.stream_id, min(o.down) AS down_since_ms F
     AND r.ended_ms >= o.down AND (NOT o.over OR r.started_ms < o.up AND o.up > o.down) GROUP BY ALL)
 SELECT h.app_id, h.batch_id, h.stream_id, h.down_since_ms, CAST(coalesce(sum(i.num_records), 0) AS BIGINT) AS num_records
 FROM hit h LEFT JOIN batch_inputs i USING (app_id, batch_id, stream_id) GROUP BY ALL"""
+
+
+def slow_batch_executor_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How loaded an app's executors were when a batch ran slowly."""
+    return I.slow_batch_executor_load(_t(spark, folder, "batches"), parse_metric_lines(read_table(spark, folder, "executor_lines")))
+
+
+SLOW_BATCH_EXECUTOR_LOAD_SQL = _BASE_SQL + r""",
+slow AS (SELECT app_id, batch_id, ended_ms, ended_ms - started_ms AS processing_ms FROM done WHERE ended_ms - started_ms > 5000),
+f AS (SELECT string_split(value, ' ') AS p FROM executor_lines),
+samples AS (SELECT string_split(p[1], '.') AS s, CAST(p[2] AS DOUBLE) AS value, 1000 * CAST(p[3] AS BIGINT) AS at_ms FROM f
+  WHERE len(p) = 3 AND p[1] <> '' AND regexp_matches(p[2], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+    AND regexp_matches(p[3], '^[+-]?[0-9]+$') AND TRY_CAST(p[3] AS HUGEINT) BETWEEN 0 AND 253402300799),
+near AS (SELECT b.app_id, b.batch_id, s[2] AS executor, array_to_string(s[3:], '.') AS metric, arg_max(value, (at_ms, value)) AS value
+  FROM slow b JOIN samples ON b.app_id = s[1] AND at_ms <= ended_ms AND at_ms > ended_ms - 120000
+  WHERE array_to_string(s[3:], '.') IN ('jvm.heap.used', 'executor.threadpool.activeTasks') GROUP BY ALL),
+loads AS (SELECT app_id, batch_id, count(DISTINCT executor) AS executors, sum(value) FILTER (metric = 'jvm.heap.used') AS heap_used_bytes,
+    sum(value) FILTER (metric <> 'jvm.heap.used') AS active_tasks FROM near GROUP BY ALL)
+SELECT app_id, batch_id, processing_ms, CAST(coalesce(executors, 0) AS BIGINT) AS executors, heap_used_bytes, active_tasks
+FROM slow LEFT JOIN loads USING (app_id, batch_id)"""

@@ -101,6 +101,11 @@ FROM text_lines GROUP BY feed
 """
 
 
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words of each day whose use rose most against all earlier days."""
+    return W.trending_words(_lines(spark, folder, "line_id", "ts", "value"))
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """One row: distinct_words_estimate (HyperLogLog++, about 1% relative standard deviation)."""
     return W.approx_distinct_words(_lines(spark, folder))

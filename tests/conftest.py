@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["text_lines", "batches", "batch_inputs", "input_streams", "app_events", "query_events",
-          "progress_log", "metric_lines", "metric_rules"]
+          "progress_log", "metric_lines", "metric_rules", "executor_lines", "run_samples"]
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import unicodedata
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from tallyscope.operators import words as W
@@ -89,3 +93,25 @@ def test_checkpointed_counts_equal_plain_counts(spark, odd):
     a = W.word_counts(lines, checkpoint=True)
     b = W.word_counts(lines)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_trending_words_by_brute_force(spark, odd):
+    lines = {r.line_id: r for r in spark.read.parquet(f"{odd}/text_lines.parquet").collect()}.values()
+    uses: dict = {}
+    for r in lines:
+        text = unicodedata.normalize("NFKC", r.value or "").lower()
+        day = uses.setdefault(r.ts.date(), Counter())
+        day.update("".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in text).split())
+    want, before = {}, Counter()
+    for day in sorted(uses):
+        total, earlier = sum(uses[day].values()), sum(before.values())
+        if earlier:
+            scored = []
+            for word, count in uses[day].items():
+                expected = 1 + total * before[word] / earlier
+                scored.append((-(count - expected) / expected**0.5, word.encode(), count, expected))
+            want |= {(day, w.decode()): (c, e, -s) for s, w, c, e in sorted(scored)[:10]}
+        before += uses[day]
+    got = {(r.day, r.word): (r["count"], r.expected, r.score) for r in W.trending_words(read_table(spark, odd, "text_lines")).collect()}
+    assert got.keys() == want.keys() and len(got) > 20
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
