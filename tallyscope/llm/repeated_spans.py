@@ -7,7 +7,8 @@ is covered to both its ends. The first document with a span, by id, keeps it, at
 every other occurrence is cut out.
 
 Spans meet by their hash alone: each task sends every distinct span of a document once, a hot span
-shrinks to one row per task before it is counted, and only repeated spans are joined back. NULL and
+shrinks to one row per task before it is counted, and only repeated spans are joined back: a table of
+bits, of fixed size, tells the second pass which ones may be. Spark splits a hot span in that join. NULL and
 empty texts have no spans; a NULL text stays NULL. Rows of the same id are one document, so they
 don't lose what they share; rows without an id lose only what they repeat themselves. Columns of
 ``docs`` other than the id and the text are not read.
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyscope.llm.text import Words, blocks, range_hashes
+from tallyscope.session import run_dir
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
@@ -31,6 +33,9 @@ MIN_WORDS = 20
 #: 50 words holds a span wherever it stands.
 REACH = 11
 
+#: 64-bit cells of the table of repeated spans.
+CELLS = 1 << 20
+
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
 
@@ -106,24 +111,40 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("_text"), "text")
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, _, texts in blocks(batch.column(0), batch.column(2)):
-                found = spans(texts)
-                rows = pa.array(found.pop("doc") + begin)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(found["hash"]),
-                     pa.array(found["begin"].astype(np.int32)), pa.array(found["end"].astype(np.int32)),
-                     pa.array(found["again"])],
-                    ["doc_id", "_text", "hash", "begin", "end", "again"])
-
-    found = keyed.mapInArrow(find, f"doc_id {kind}, _text long, hash long, begin int, end int, again boolean")
-    repeated = (
-        found.groupBy("hash").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"), F.max("again").alias("_again"))
-        .where("_last > _first OR _again").select("hash", "_first")
+    def found_spans(wanted: np.ndarray | None) -> DataFrame:
+        """Spans of all documents; only those with a bit in ``wanted``, if given."""
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for begin, _, texts in blocks(batch.column(0), batch.column(2)):
+                    found = spans(texts)
+                    if wanted is not None:
+                        key = found["hash"].view(np.uint64)
+                        bits = wanted[(key >> np.uint64(6)) & np.uint64(CELLS - 1)] >> (key & np.uint64(63))
+                        found = {name: values[bits & np.uint64(1) == 1] for name, values in found.items()}
+                    rows = pa.array(found.pop("doc") + begin)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(found["hash"]),
+                         pa.array(found["begin"].astype(np.int32)), pa.array(found["end"].astype(np.int32)),
+                         pa.array(found["again"])],
+                        ["doc_id", "_text", "hash", "begin", "end", "again"])
+
+        return keyed.mapInArrow(find, f"doc_id {kind}, _text long, hash long, begin int, end int, again boolean")
+
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "repeated_spans")
+    (
+        found_spans(None).groupBy("hash")
+        .agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"), F.max("again").alias("_again"))
+        .where("_last > _first OR _again").select("hash", "_first").write.parquet(path)
     )
+    repeated = spark.read.parquet(path)
+    # One row per cell, whatever the size of the corpus.
+    cells = repeated.groupBy(F.expr(f"shiftrightunsigned(hash, 6) & {CELLS - 1}L").alias("cell")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(hash & 63 AS INT)))").alias("bits")).toPandas()
+    wanted = np.zeros(CELLS, np.uint64)
+    wanted[cells.cell] = cells.bits.to_numpy(np.int64).view(np.uint64)
     cuts = (
-        found.join(repeated, "hash").where("again OR doc_id > _first")
+        found_spans(wanted).join(repeated, "hash").where("again OR doc_id > _first")
         .groupBy("doc_id", "_text").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
         .withColumnRenamed("doc_id", "_id").withColumnRenamed("_text", "_of")
     )
