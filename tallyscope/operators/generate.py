@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyscope.functions.base36 import digest, token_72bit, uniform_below
 
+#: What generated messages begin with by default.
+MESSAGE_PREFIX = "message "
+
 
 def random_tokens(df: DataFrame, key: str, max_size: int = 10, seed: int = 42) -> DataFrame:
     """``df`` with ``tokens ARRAY<STRING>``; rows with equal ``key`` get equal tokens."""
@@ -22,7 +25,7 @@ def random_tokens(df: DataFrame, key: str, max_size: int = 10, seed: int = 42) -
     return df.withColumn("tokens", F.when(n > 0, tokens).otherwise(F.array().cast("array<string>")))
 
 
-def generate_messages(df: DataFrame, key: str, prefix: str, max_size: int = 10, seed: int = 42) -> DataFrame:
+def generate_messages(df: DataFrame, key: str, prefix: str = MESSAGE_PREFIX, max_size: int = 10, seed: int = 42) -> DataFrame:
     """``value`` = prefix, the key, then the tokens joined by spaces (no space after the key)."""
     with_tokens = random_tokens(df, key, max_size, seed)
     return with_tokens.withColumn(

@@ -180,10 +180,7 @@ def random_tokens(spark: SparkSession, folder: str, seed: int = 42, max_size: in
 
 
 # Prefix of generated load-test lines (a fixed four-word phrase); the line counter follows it.
-LOAD_TEST_PREFIX = "P: spark streaming test "
-
-
-def load_test_messages(spark: SparkSession, folder: str, prefix: str = LOAD_TEST_PREFIX, seed: int = 42,
+def load_test_messages(spark: SparkSession, folder: str, prefix: str = G.MESSAGE_PREFIX, seed: int = 42,
                        max_size: int = 10) -> DataFrame:
     """line_id, value: a load-test feed line for every distinct delivered line id - the prefix,
     the id as counter (no space after it), then 0..max_size-1 random base-36 tokens."""

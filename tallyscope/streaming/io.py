@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyscope.operators.generate import generate_messages
+from tallyscope.operators.generate import MESSAGE_PREFIX, generate_messages
 
 
 def read_line_stream(spark: SparkSession, fmt: str = "text", path: str | None = None, **options: str) -> DataFrame:
@@ -41,7 +41,7 @@ def write_stream(df: DataFrame, fmt: str = "console", mode: str = "complete", in
     return writer.start()
 
 
-def load_test_stream(spark: SparkSession, rows_per_batch: int = 50, prefix: str = "P: spark streaming test ",
+def load_test_stream(spark: SparkSession, rows_per_batch: int = 50, prefix: str = MESSAGE_PREFIX,
                      step_ms: int = 100, seed: int = 42, max_size: int = 10) -> DataFrame:
     """Generated feed lines as a stream: ``seq`` (a counter from 0), ``ts`` (``step_ms`` apart,
     from the stream's start time) and ``value`` (prefix, counter, random base-36 tokens)."""

@@ -8,7 +8,6 @@ as ``"10 seconds"`` runs on that processing-time trigger until stopped.
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable
 from datetime import datetime
@@ -249,15 +248,6 @@ def progress_ingest(lines: DataFrame, output: str, quarantine: str, checkpoint:
     return _start(writer, checkpoint, trigger)
 
 
-def progress_lines(spark: SparkSession, query: StreamingQuery, source_file: str) -> DataFrame:
-    """The recent progress reports of a query as ``progress_log`` rows (logged_at, source_file,
-    value), ready to append to a progress log. Spark keeps a bounded number of recent reports."""
-    now = int(time.time() * 1000)
-    rows = [(now, source_file, p.json if hasattr(p, "json") else json.dumps(p)) for p in query.recentProgress]
-    df = spark.createDataFrame(rows, "logged_ms bigint, source_file string, value string")
-    return df.select(F.timestamp_millis("logged_ms").alias("logged_at"), "source_file", "value")
-
-
 def periodic_export(spark: SparkSession, gauges: Callable[[], DataFrame], output: str, checkpoint: str,
                     period: str = "1 second") -> StreamingQuery:
     """Publish gauges every ``period``: a ``rate`` source paces the triggers, and each trigger

@@ -57,13 +57,14 @@ def test_message_has_no_space_after_counter(spark):
 
 
 def test_load_test_messages_cover_every_line(spark, odd):
-    from tallyscope.plans.words import LOAD_TEST_PREFIX, load_test_messages
+    from tallyscope.operators.generate import MESSAGE_PREFIX
+    from tallyscope.plans.words import load_test_messages
     from tallyscope.sources.tables import read_table
 
     msgs = load_test_messages(spark, odd)
     ids = read_table(spark, odd, "text_lines").select("line_id").distinct()
     assert msgs.count() == ids.count() == msgs.select("line_id").distinct().count()
-    pattern = "^" + LOAD_TEST_PREFIX + r"[0-9]+([0-9a-z]+( [0-9a-z]+)*)?$"
+    pattern = "^" + MESSAGE_PREFIX + r"[0-9]+([0-9a-z]+( [0-9a-z]+)*)?$"
     assert msgs.where(~F.col("value").rlike(pattern)).count() == 0
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyscope.operators import lifecycle as L
 from tallyscope.operators import words as W
+from tallyscope.operators.generate import MESSAGE_PREFIX
 from tallyscope.plans import streams as S
 from tallyscope.sources.tables import read_parquet_stream, read_table
 from tallyscope.streaming import jobs as J
 from tallyscope.streaming.listener_records import ListenerRecords
+from tallyscope.streaming.telemetry import TelemetryRecorder
 
 
 def same_rows(a, b) -> bool:
@@ -120,9 +122,11 @@ def test_published_progress_parses(spark, odd, stream_dirs):
     lines = read_table(spark, odd, "text_lines")
     land_in_parts(lines, d["landing"], 1, "line_id")
     stream = read_parquet_stream(spark, f"{d['landing']}/*", "text_lines")
-    q = J.running_word_count(stream, d["checkpoint"], trigger=None, query_name="word_totals")
-    q.awaitTermination()
-    log = J.progress_lines(spark, q, "progress/word_totals.jsonl")
+    with TelemetryRecorder(spark, d["out"]) as recorder:
+        q = J.running_word_count(stream, d["checkpoint"], trigger=None, query_name="word_totals")
+        q.awaitTermination()
+        recorder.wait_for(q.id)
+    log = read_table(spark, d["out"], "progress_log")
     assert rejected_progress_lines(log).count() == 0
     reports = parse_progress(log).collect()
     assert reports and all(r.query_id == str(q.id) for r in reports)
@@ -159,7 +163,7 @@ def test_load_test_stream(spark, tmp_path):
     rows = spark.sql("SELECT * FROM feed").collect()
     assert len(rows) >= 20
     for r in rows:
-        assert r.value.startswith(f"P: spark streaming test {r.seq}")
+        assert r.value.startswith(f"{MESSAGE_PREFIX}{r.seq}")
 
 
 def test_microbatch_gauges_are_metric_lines(spark, odd, stream_dirs):
