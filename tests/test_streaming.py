@@ -133,6 +133,15 @@ def test_published_progress_parses(spark, odd, stream_dirs):
     assert sum(r.num_input_rows for r in reports) == lines.count()
 
 
+def test_text_files_added_later_count_once(spark, tmp_path):
+    folder = tmp_path / "text"
+    folder.mkdir()
+    for n, (text, want) in enumerate([("a b a\nb c\r", {"a": 2, "b": 2, "c\r": 1}), ("a  d\n\n", {"a": 3, "b": 2, "c\r": 1, "d": 1, "": 2})]):
+        (folder / f"{n}.txt").write_bytes(text.encode())
+        counts = S.count_text_files(spark, str(folder), str(tmp_path / "work"))
+        assert {r.word: r["count"] for r in counts.collect()} == want
+
+
 def test_text_folder_stream_and_generic_writer(spark, tmp_path):
     from tallyscope.streaming.io import read_line_stream, write_stream
 
