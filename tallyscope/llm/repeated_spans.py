@@ -33,8 +33,9 @@ MIN_WORDS = 20
 #: 50 words holds a span wherever it stands.
 REACH = 11
 
-#: 64-bit cells of the table of repeated spans.
-CELLS = 1 << 20
+#: 64-bit cells of the table of repeated spans. With many more repeated spans than bits it lets all spans
+#: through, and the join alone decides.
+CELLS = 1 << 18
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
