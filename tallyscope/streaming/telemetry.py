@@ -37,7 +37,7 @@ class TelemetryRecorder(StreamingQueryListener):
         self._stored: set[str] = set()
         self._change = threading.Condition()
         self._error: Exception | None = None
-        self._closing = threading.Event()
+        self._closing, self._due = threading.Event(), threading.Event()
         self._writer = threading.Thread(target=self._write, daemon=True)
 
     def __enter__(self) -> TelemetryRecorder:
@@ -50,6 +50,7 @@ class TelemetryRecorder(StreamingQueryListener):
     def __exit__(self, *error) -> None:
         self.spark.streams.removeListener(self)
         self._closing.set()
+        self._due.set()
         self._writer.join()
         if self._error and not error[0]:
             raise self._error
@@ -61,7 +62,8 @@ class TelemetryRecorder(StreamingQueryListener):
     def _write(self) -> None:
         """Store what comes in, group by group, until the context ends and nothing is left."""
         while not (self._closing.is_set() and self._waiting.empty()):
-            self._closing.wait(GROUP_SECONDS)
+            self._due.wait(GROUP_SECONDS)  # a query's end isn't kept waiting
+            self._due.clear()
             rows, ended = defaultdict(list), set()
             while not self._waiting.empty():
                 name, row, last = self._waiting.get()
@@ -98,6 +100,7 @@ class TelemetryRecorder(StreamingQueryListener):
 
     def onQueryTerminated(self, event) -> None:
         self._event("query_terminated", event.id, event.runId, event.exception)
+        self._due.set()
 
     def wait_for(self, query_id: str, seconds: float = 600) -> None:
         """Block until the end of the query is stored."""
