@@ -1,4 +1,4 @@
-"""Quality rules: surface statistics plus an n-gram likelihood ratio against a trusted sample.
+"""Quality rules: surface statistics plus an n-gram likelihood ratio against the trusted texts.
 
 Every text gets plain counts (words, symbols, repeated lines, repeated three-word windows) and a
 score: the mean, over its single words and word pairs, of ``log p(n-gram | trusted) - log p(n-gram
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyscope.llm.text import Words, blocks, filter_documents, map_documents, with_least_hashes
+from tallyscope.llm.text import Words, blocks, filter_documents, map_documents
 
 BUCKETS = 1 << 16
 SYMBOLS = b"#*$%&|<>"
@@ -30,8 +30,10 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Share of trusted texts that the threshold may reject, and the parts in which they are held out.
 LOST, PARTS = 0.005, 4
-#: Trusted texts used at most; the smallest id hashes are taken.
-TRUSTED_ROWS = 20_000
+#: Held-out scores are rounded down to this part of one for their quantile, which bounds the number of distinct ones.
+SCORE_STEPS = 100_000
+#: Hash cells of trusted ids; texts in other cells need not move to meet these ids.
+CELLS = 1 << 20
 #: Weight of the corpus distribution in the trusted one, in n-grams per bucket.
 PRIOR = 1.0
 
@@ -75,65 +77,69 @@ def log_ratio(corpus: np.ndarray, trusted: np.ndarray) -> np.ndarray:
     return np.log(smoothed / share)
 
 
-def mean_scores(texts: list[bytes], words: Words, hashes: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+def mean_scores(words: Words, hashes: np.ndarray, ratio: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
+    """Mean log ratio of each text's n-grams; with ``row``, each text has its own row of ``ratio``."""
     bucket, doc = _buckets(words, hashes)
-    size = np.maximum(np.bincount(doc, minlength=len(texts)), 1)
-    return np.bincount(doc, weights=ratio[bucket], minlength=len(texts)) / size
+    size = np.maximum(np.bincount(doc, minlength=words.n_texts), 1)
+    weights = ratio[bucket] if row is None else ratio[row[doc], bucket]
+    return np.bincount(doc, weights=weights, minlength=words.n_texts) / size
 
 
 def fit_rules(docs: DataFrame, trusted_ids: DataFrame) -> tuple[np.ndarray, float]:
     """Log ratio of each n-gram bucket, from all of ``docs`` and the trusted rows among them, and the
     score that a text has to reach.
 
-    ``trusted_ids`` has a ``doc_id`` column; at most ``TRUSTED_ROWS`` of them are used, so the
-    set sent to every task is small. Corpus counts cover every row.
+    ``trusted_ids`` has a ``doc_id`` column. Every row of ``docs`` counts, and every trusted one
+    takes part in the model and in the threshold.
     """
     part = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(PARTS)).cast("int")
-    trusted = (
-        with_least_hashes(trusted_ids.select("doc_id"), "doc_id", TRUSTED_ROWS).distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS).withColumn("_part", part)
-    )
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left").select("_part", "text")
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("_cell")
+    trusted = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    texts = docs.select("doc_id", "text")
+    likely = texts.select("*", cell).join(F.broadcast(trusted.select(cell).distinct()), "_cell", "left_semi")
+    known = likely.join(trusted.hint("shuffle_hash"), "doc_id", "left_semi")
+    # A trusted text counts once for the corpus and once for its part.
+    counted = texts.select(F.lit(0).alias("_row"), "text").union(known.select(part + 1, "text"))
     names = ["corpus", *(f"part{k}" for k in range(PARTS))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((1 + PARTS, BUCKETS), np.int64)
         for batch in batches:
-            parts = np.array([-1 if x is None else x for x in batch.column(0).to_pylist()], np.int64)
+            row = batch.column(0).to_numpy()
             for begin, end, texts in blocks(batch.column(0), batch.column(1)):
                 words = Words(texts)
                 bucket, doc = _buckets(words, words.hashes())
-                totals[0] += np.bincount(bucket, minlength=BUCKETS)
-                own = parts[begin:end][doc]
-                totals[1:] += np.bincount((own * BUCKETS + bucket)[own >= 0], minlength=PARTS * BUCKETS).reshape(PARTS, BUCKETS)
-        used = np.flatnonzero(totals[0])
+                totals += np.bincount(row[begin:end][doc] * BUCKETS + bucket, minlength=totals.size).reshape(totals.shape)
+        used = np.flatnonzero(totals.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(t[used]) for t in totals]], ["bucket", *names])
 
     # One row per bucket, whatever the size of the corpus.
     rows = (
-        marked.mapInArrow(count, ", ".join(f"{c} long" for c in ["bucket", *names]))
+        counted.mapInArrow(count, ", ".join(f"{c} long" for c in ["bucket", *names]))
         .groupBy("bucket").agg(*[F.sum(c).alias(c) for c in names]).toPandas()
     )
     totals = np.zeros((1 + PARTS, BUCKETS))
     totals[:, rows.bucket] = rows[names].to_numpy().T
     every = totals[1:].sum(0)
     # Scaled to all trusted texts, as n-grams that these lack weigh by their number.
-    held_out = [log_ratio(totals[0], (every - own) * every.sum() / max((every - own).sum(), 1)) for own in totals[1:]]
+    held_out = np.stack([log_ratio(totals[0], (every - own) * every.sum() / max((every - own).sum(), 1)) for own in totals[1:]])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = batch.column(0).to_pylist()
-            for begin, _, texts in blocks(batch.column(0), batch.column(1)):
-                for part, text in zip(parts[begin:], texts):
-                    words = Words([text])
-                    if words.counts[0] >= MIN_WORDS:
-                        made = mean_scores([text], words, words.hashes(), held_out[part])
-                        yield pa.RecordBatch.from_arrays([pa.array(made)], ["score"])
+            parts = batch.column(1).to_numpy()
+            for begin, end, texts in blocks(batch.column(0), batch.column(2)):
+                words = Words(texts)
+                made = pa.array(mean_scores(words, words.hashes(), held_out, parts[begin:end]))
+                scored = pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), made], ["doc_id", "score"])
+                yield scored.filter(pa.array(words.counts >= MIN_WORDS))
 
-    # One number per trusted row. The fewer there are, the less they tell of the worst of their kind.
-    scores = marked.where("_part IS NOT NULL").mapInArrow(score, "score double").toPandas().score.to_numpy()
-    threshold = np.quantile(scores, LOST) - 4 * scores.std() / np.sqrt(len(scores)) if len(scores) else -np.inf
-    return log_ratio(totals[0], every), float(threshold)
+    # All texts are scored where they lie, so that only ids and scores move to meet the trusted ids.
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scores = docs.select("doc_id", part, "text").mapInArrow(score, f"doc_id {kind}, score double").join(trusted, "doc_id", "left_semi")
+    n, spread, least = scores.agg(
+        F.count("score"), F.stddev_pop("score"), F.percentile(F.floor(F.col("score") * SCORE_STEPS), F.lit(LOST))).first()
+    # The fewer trusted texts there are, the less they tell of the worst of their kind.
+    return log_ratio(totals[0], every), least / SCORE_STEPS - 4 * spread / n**0.5 if n else -np.inf
 
 
 def judge(texts: list[bytes], ratio: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
@@ -141,7 +147,7 @@ def judge(texts: list[bytes], ratio: np.ndarray, threshold: float) -> dict[str,
     words = Words(texts)
     hashes = words.hashes()
     made = surface_counts(texts, words, hashes)
-    score = mean_scores(texts, words, hashes, ratio)
+    score = mean_scores(words, hashes, ratio)
     failed = (made["n_words"] < MIN_WORDS) | (100 * made["n_repeat_words"] > MAX_REPEAT_PERCENT * made["n_words"])
     return made | {"base_failed": failed, "kept": ~failed & (score >= threshold), "score": score}
 

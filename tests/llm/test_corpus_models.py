@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyscope.llm import language_model, near_duplicates, quality_rules, repeated_spans, site_quality
+from tallyscope.llm.text import Words
 
 
 def _words(rng: random.Random, n: int, kinds: int = 400) -> list[str]:
@@ -161,6 +162,32 @@ def test_quality_threshold_comes_from_trusted_texts_held_out(spark):
     assert all(r.kept != r.base_failed for r in unknown) and sum(r.kept for r in unknown) > 600
 
 
+def test_every_trusted_text_counts_in_the_quality_rules(spark):
+    """Model and threshold of 30,000 texts made up for the test, 24,000 of them trusted, by brute force."""
+    words = "transform(sequence(1, 50 + id % 3), k -> concat('w', pmod(hash(id, k), 40 + id % 200)))"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"concat_ws(' ', {words}) AS text")
+    trusted = docs.where("doc_id % 5 > 0").select("doc_id")
+    ratio, threshold = quality_rules.fit_rules(docs, trusted.union(trusted.limit(10)))
+    rows = docs.select("doc_id", "text", F.expr(f"pmod(xxhash64(1, doc_id), {quality_rules.PARTS})").alias("part")).toPandas()
+    texts = Words([t.encode() for t in rows.text])
+    bucket, doc = quality_rules._buckets(texts, texts.hashes())
+    good, part = (rows.doc_id % 5 > 0).to_numpy(), rows.part.to_numpy()
+
+    def count(of: np.ndarray) -> np.ndarray:
+        return np.bincount(bucket[of[doc]], minlength=quality_rules.BUCKETS)
+
+    every, own = count(good | True), count(good)
+    np.testing.assert_allclose(ratio, quality_rules.log_ratio(every, own))
+    scores = []
+    for k in range(quality_rules.PARTS):
+        rest = count(good & (part != k))
+        held_out = quality_rules.log_ratio(every, rest * own.sum() / rest.sum())
+        scores.append(quality_rules.mean_scores(texts, texts.hashes(), held_out)[good & (part == k)])
+    scores = np.concatenate(scores)
+    assert len(scores) == 24_000
+    assert threshold == pytest.approx(np.quantile(scores, quality_rules.LOST) - 4 * scores.std() / len(scores) ** 0.5, abs=1e-5)
+
+
 def test_repeated_passages_by_brute_force(spark):
     """Sentences of ten words each, some of them shared: every sentence in a repeated pair of them goes,
     but for its first place."""
