@@ -27,8 +27,8 @@ class _Numbers(dict):
 class CutCache:
     """``encode`` turns a list of new cuts into all their ids and each cut's number of ids."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], kept: int = KEPT_CUTS):
+        self.encode, self.kept = encode, kept
         self._forget()
 
     def _forget(self) -> None:
@@ -37,7 +37,7 @@ class CutCache:
 
     def ids_of(self, texts: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, given as lists of cuts, and where each text's ids begin (and end)."""
-        if len(self.known) > KEPT_CUTS:
+        if len(self.known) > self.kept:
             self._forget()
         seen, rows, counts = len(self.known), [], []
         for cuts in texts:

@@ -26,6 +26,8 @@ from tallyscope.llm.text import map_documents
 
 MARK = "\u2581"
 NO_PAIR = 1 << 40
+#: Cuts kept for later texts; with four times as many, a worker takes 100 MB more and a tenth less time.
+KEPT_CUTS = 250_000
 
 # Pieces begin with spaces at most, and hold either Latin letters and digits or other characters.
 _CUTS = re.compile(r" *(?:[0-9A-Za-zÀ-ɏ]+|[^0-9A-Za-zÀ-ɏ \n]+)|\n| +")
@@ -96,7 +98,7 @@ class PieceCodec:
         self.at_once = np.ones(len(scores) + 1, bool)
         self.at_once[: len(kinds)] = kinds <= 1
         self.at_once[self.ranks[best[self.joined] <= self.ranks]] = False
-        self.cache = CutCache(self._merge)
+        self.cache = CutCache(self._merge, KEPT_CUTS)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 21 | right

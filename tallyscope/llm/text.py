@@ -1,7 +1,7 @@
 """Texts of an Arrow batch as one byte array, with words and their hashes found by numpy.
 
-Operators here work on whole texts inside Arrow tasks. ``map_documents`` hands them a few
-megabytes of text at a time (a longer text comes alone), so memory follows the longest text and
+Operators here work on whole texts inside Arrow tasks. ``map_documents`` hands them about a
+megabyte of text at a time (a longer text comes alone), so memory follows the longest text and
 not the number of rows. NULL texts are empty texts.
 """
 
@@ -11,10 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Bytes whose words are hashed at a time.
 HASHED_BYTES = 1 << 17
 
@@ -114,17 +115,20 @@ class Words:
 
 def blocks(ids: pa.Array, texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, list[bytes]]]:
     """Row ranges of at most ``limit`` bytes of text (one row at least) with their texts."""
-    values = texts.cast(pa.large_binary()).to_pylist()
+    texts = texts.cast(pa.large_binary())
+
+    def block(begin: int, end: int) -> tuple[int, int, list[bytes]]:
+        return begin, end, [text or b"" for text in texts.slice(begin, end - begin).to_pylist()]
+
     begin = size = 0
-    for i, text in enumerate(values):
-        if text is None:
-            text = values[i] = b""
-        if size and size + len(text) > limit:
-            yield begin, i, values[begin:i]
+    for i, length in enumerate(pc.binary_length(texts).to_pylist()):
+        length = length or 0
+        if size and size + length > limit:
+            yield block(begin, i)
             begin, size = i, 0
-        size += len(text)
-    if begin < len(values):
-        yield begin, len(values), values[begin:]
+        size += length
+    if begin < len(texts):
+        yield block(begin, len(texts))
 
 
 def map_documents(

@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tallyscope.llm import (
     repeated_spans, site_quality, token_files,
 )
 from tallyscope.llm.tagger import Tagger, _lstm, _states
-from tallyscope.llm.text import with_least_hashes
+from tallyscope.llm.text import BLOCK_BYTES, blocks, with_least_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept boolean, bucket long, class string, n_words string"
 
@@ -283,3 +285,16 @@ def test_first_cut_holds_the_least_hashes(spark):
     cut = {r.k for r in with_least_hashes(keyed, "k", 100).collect()}
     assert set(least) <= cut and len(cut) < 300
     assert with_least_hashes(keyed, "k", 4000).count() == 4999 and with_least_hashes(keyed.limit(0), "k", 5).count() == 0
+
+
+def test_blocks_hold_a_small_part_of_a_batch_at_a_time():
+    texts = pa.array([None, "", "x" * 3_000_000, *["é" * 1000] * 10_000, None])
+    seen = []
+    tracemalloc.start()
+    for begin, end, block in blocks(texts, texts):
+        assert block == [(t or "").encode() for t in texts.slice(begin, end - begin).to_pylist()]
+        assert end - begin == len(block) and (sum(map(len, block)) <= BLOCK_BYTES or len([t for t in block if t]) == 1)
+        seen += range(begin, end)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen == list(range(len(texts))) and peak < 15e6 < texts.nbytes
