@@ -22,17 +22,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyscope.llm.cuts import CutCache
+from tallyscope.llm.cuts import CutCache, offsets
 from tallyscope.llm.text import map_documents
 from tallyscope.operators.ranking import running_sum
 from tallyscope.session import shared_dir
 
-# Byte-level vocabularies of this family never join a run of letters or of marks with what follows
-# it, nor a word with the space after it. The last case takes all else up to the next such space.
-_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-_MARKS = r".,;:!?*%$#&|"
-_CUTS = re.compile(
-    rf" ?[{_LATIN}]+(?=[ \n{_MARKS}]|\Z)| ?[{_MARKS}]+(?=[ \n{_LATIN}]|\Z)|\n(?=[{_LATIN}])|[\s\S]+?(?= \S|\Z)")
+# Byte-level vocabularies of this family never join letters, digits and marks with each other, nor a
+# character with the white space after it; of a run of spaces, the last belongs to the next word. Texts
+# are cut there. _OPEN bytes give no reason for a cut: they may belong to a special token like "<|end|>",
+# to white space of several bytes, or to the middle of a character. _SOLID ones, such as apostrophes, are
+# no white space but may join their neighbours.
+_OPEN, _SOLID, _LETTER, _DIGIT, _MARK, _SPACE, _BREAK = range(7)
+_KINDS = np.full(256, _SOLID, np.uint8)
+_KINDS[[*range(0x20), *range(0x7F, 0xC3), 0xE1, 0xE2, 0xE3, *b"<|>"]] = _OPEN
+_KINDS[[c for c in range(128) if chr(c).isalpha()]] = _LETTER
+_KINDS[list(b"0123456789")] = _DIGIT
+_KINDS[list(b".,;:!?*%$#&()[]{}/+-=\"")] = _MARK
+_KINDS[0x20], _KINDS[0x0A] = _SPACE, _BREAK
+# First bytes of U+00C0 to U+027F, all letters but for two signs.
+_LATIN = np.zeros(256, bool)
+_LATIN[0xC3:0xCA] = True
+_SIGNS = list("×÷".encode()[1::2])
+
+# Cuts that the tokenizer hands to its merges in one piece, each byte as a printable character.
+_WORD = re.compile(" ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[0-9]+)")
+_PRINTED = {byte: 256 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
+
+def cut_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the cuts of UTF-8 texts begin, the texts lying in ``data`` between ``bounds``."""
+    kinds = _KINDS[data]
+    latin = np.flatnonzero(_LATIN[data])
+    latin = latin[(data[latin] != 0xC3) | ~np.isin(data[latin + 1], _SIGNS)]
+    kinds[latin] = kinds[latin + 1] = _LETTER
+    space, solid = kinds >= _SPACE, (kinds >= _SOLID) & (kinds < _SPACE)
+    named = solid & (kinds != _SOLID)
+    # White space before a character of the same text.
+    last = np.zeros(len(data), bool)
+    last[:-1] = space[:-1] & solid[1:]
+    ends = bounds[1:][bounds[1:] > bounds[:-1]]
+    last[ends - 1] = False
+    starts = last
+    starts[1:] |= solid[:-1] & space[1:]
+    starts[1:] |= named[:-1] & named[1:] & (kinds[:-1] != kinds[1:])
+    starts[1:] |= (kinds[:-1] == _BREAK) & solid[1:]
+    starts[bounds[:-1][bounds[1:] > bounds[:-1]]] = True
+    return np.flatnonzero(starts)
 
 
 @lru_cache(1)
@@ -42,9 +77,16 @@ def load_encoder(path: str) -> CutCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    merges = tokenizer.model
 
     def encode(cuts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [x.ids for x in tokenizer.encode_batch_fast(cuts, add_special_tokens=False)]
+        # The whole tokenizer takes over twice as long for a short cut as its merges alone.
+        others = iter(tokenizer.encode_batch_fast([c for c in cuts if not _WORD.fullmatch(c)], add_special_tokens=False))
+        ids = [
+            [token.id for token in merges.tokenize(cut.encode().decode("latin-1").translate(_PRINTED))]
+            if _WORD.fullmatch(cut) else next(others).ids
+            for cut in cuts
+        ]
         return np.array([i for x in ids for i in x], np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
 
     return CutCache(encode)
@@ -52,14 +94,25 @@ def load_encoder(path: str) -> CutCache:
 
 def encode(texts: list[str], tokenizer_path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, one after another, and where each text's ids begin (and end)."""
-    return load_encoder(tokenizer_path).ids_of(map(_CUTS.findall, texts))
+    return encode_utf8([text.encode() for text in texts], tokenizer_path)
+
+
+def encode_utf8(texts: list[bytes], tokenizer_path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The same for texts in UTF-8."""
+    joined = b"".join(texts)
+    bounds = offsets(np.fromiter(map(len, texts), np.int64, len(texts)))
+    starts = cut_starts(np.frombuffer(joined, np.uint8), bounds)
+    edges = pa.py_buffer(np.append(starts, len(joined)))
+    cuts = pa.Array.from_buffers(pa.large_string(), len(starts), [None, edges, pa.py_buffer(joined)]).dictionary_encode()
+    return load_encoder(tokenizer_path).ids_of_numbered(
+        cuts.dictionary.to_numpy(zero_copy_only=False), cuts.indices.to_numpy(), np.diff(np.searchsorted(starts, bounds)))
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 0) -> None:
     """Write ``doc_id`` and ``ids`` (each text's ids and then ``end_id``) to ORC files in ``path``."""
 
     def run(texts: list[bytes]) -> dict:
-        ids, bounds = encode([t.decode() for t in texts], tokenizer_path)
+        ids, bounds = encode_utf8(texts, tokenizer_path)
         ids = np.insert(ids, bounds[1:], end_id)
         return {"ids": pa.ListArray.from_arrays((bounds + np.arange(len(bounds))).astype(np.int32), ids)}
 

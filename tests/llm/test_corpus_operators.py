@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import tracemalloc
 import zlib
 
@@ -171,6 +172,42 @@ def test_token_files_hold_the_library_ids(spark, docs, tmp_path):
         start += len(want)
 
 
+def test_token_cuts_change_no_ids():
+    """Made-up texts of white space, signs and letters of one to four bytes, also next to special tokens."""
+    from tokenizers import Tokenizer
+
+    path = _tokenizer("byte_bpe_50k.json")
+    rng = random.Random(4)
+    parts = [*"aZ09.,'<|>_\t\r\n\x0b\x1c\x85\xa0×÷éßÀɏʀ²€“”\u2003\u3000жשا中あ한\u0301😀", " ", "  ", " \n", "\n\n", "'re", " schön", " 12",
+             "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    ids, bounds = token_files.encode(texts, path)
+    want = Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)
+    for text, a, b, encoding in zip(texts, bounds, bounds[1:], want):
+        assert ids[a:b].tolist() == encoding.ids, text
+
+
+def test_new_words_take_less_time_than_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = _tokenizer("byte_bpe_50k.json")
+    token_files.load_encoder(path)
+    library = Tokenizer.from_file(path)
+    rng = random.Random(5)
+
+    def seconds(job) -> float:
+        start = time.process_time()
+        job()
+        return time.process_time() - start
+
+    ours, whole = [], []
+    for _ in range(5):
+        words = [" " + "".join(rng.choices(["th", "er", "on", "an", "re", "ou"], k=7)) for _ in range(10_000)]
+        ours.append(seconds(lambda: token_files.encode(["".join(words)], path)))
+        whole.append(seconds(lambda: [x.ids for x in library.encode_batch_fast(words, add_special_tokens=False)]))
+    assert min(ours) < min(whole)
+
+
 @pytest.mark.parametrize("anchors, windows", [(100_000, 200_000), (100_000, 3), (2, 3)])
 def test_benchmark_hits_equal_brute_force(docs, benchmark, monkeypatch, anchors, windows):
     """Also with a benchmark too large for every task."""
