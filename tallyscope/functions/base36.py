random_tokens: make each token from one digest, in 64-bit arithmetic

Symptom: Adding random tokens to lines kept processors busy far longer than hashing the line ids takes.
Evidence: The stage that makes the tokens took 56 s of JVM CPU for 600,000 rows. A token's text refers to its digest many times, and Spark evaluates each reference inside a lambda function anew, so every token cost about ten MD5 sums besides 128-bit decimal divisions.
Fix: Digests are made first, in an array of their own, and turned into text after that. The 72-bit number is split at 36^8 instead of 36^7, which needs BIGINT arithmetic only. Tokens are the same as before.
Effect: at 1 GB of input CPU 843 -> 271 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 64 -> 17 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 4125 -> 992 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 347 -> 75 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 868 -> 295 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 70 -> 18 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -3,9 +3,9 @@
 Randomness comes from ``md5`` of (seed, row key, position), so a token depends only on its
 inputs and never on partitioning or row order, unlike ``rand()``.
 
-``conv`` works on 64-bit values, so a 72-bit number is built as ``hi * 2^36 + lo`` from two
-9-hex-digit (36-bit) slices of the digest, kept as a DECIMAL, then split at 36^7 into two parts
-that each fit in 64 bits and are converted separately.
+``conv`` works on 64-bit values, so a 72-bit number is converted in two parts, split at 36^8.
+As 36^8 is 2^16 * 9^8, the upper part is the number's first 56 bits divided by 9^8, and the lower
+part is the remainder followed by the last 16 bits: BIGINT arithmetic throughout, no DECIMAL.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TWO_POW_36 = 2**36
-BASE36_POW_7 = 36**7  # 78,364,164,096
+TWO_POW_16 = 2**16
+NINE_POW_8 = 9**8  # 36^8 / 2^16
 
 
 def digest(seed: int, key: Column, tag: str, position: Column | None = None) -> Column:
@@ -31,13 +31,11 @@ def uniform_below(hex_digest: Column, n: int) -> Column:
 
 def token_72bit(hex_digest: Column) -> Column:
     """Base-36 text of the 72-bit integer taken from the first 18 hex digits of a digest."""
-    hi = F.conv(F.substring(hex_digest, 1, 9), 16, 10).cast("decimal(38,0)")
-    lo = F.conv(F.substring(hex_digest, 10, 9), 16, 10).cast("decimal(38,0)")
-    number = hi * F.lit(TWO_POW_36).cast("decimal(38,0)") + lo
-    # The remainder comes first: a quotient is rounded and could carry over.
-    remainder = number % F.lit(BASE36_POW_7).cast("decimal(38,0)")
-    lower = remainder.cast("bigint")
-    upper = ((number - remainder) / F.lit(BASE36_POW_7)).cast("bigint")
-    upper_text = F.lower(F.conv(upper.cast("string"), 10, 36))
-    lower_text = F.lower(F.conv(lower.cast("string"), 10, 36))
-    return F.when(upper == 0, lower_text).otherwise(F.concat(upper_text, F.lpad(lower_text, 7, "0")))
+    first = F.conv(F.substring(hex_digest, 1, 14), 16, 10).cast("bigint")
+    last = F.conv(F.substring(hex_digest, 15, 4), 16, 10).cast("bigint")
+    upper = F.call_function("div", first, F.lit(NINE_POW_8))
+    lower = first % F.lit(NINE_POW_8) * F.lit(TWO_POW_16) + last
+    upper_text = F.conv(upper.cast("string"), 10, 36)
+    lower_text = F.conv(lower.cast("string"), 10, 36)
+    text = F.when(first < NINE_POW_8, lower_text).otherwise(F.concat(upper_text, F.lpad(lower_text, 8, "0")))
+    return F.lower(text)

@@ -21,8 +21,10 @@ def random_tokens(df: DataFrame, key: str, max_size: int = 10, seed: int = 42) -
     k = F.col(key)
     n = uniform_below(digest(seed, k, "n"), max_size)
     positions = F.sequence(F.lit(0), F.lit(max_size - 1))
-    tokens = F.transform(F.slice(positions, 1, n), lambda i: token_72bit(digest(seed, k, "t", i)))
-    return df.withColumn("tokens", F.when(n > 0, tokens).otherwise(F.array().cast("array<string>")))
+    # Digests come first, in an array of their own: a token's text refers to its digest many times,
+    # and Spark evaluates each reference inside a lambda function anew.
+    digests = F.transform(F.slice(positions, 1, n), lambda i: digest(seed, k, "t", i))
+    return df.withColumn("tokens", F.transform(digests, token_72bit))
 
 
 def generate_messages(df: DataFrame, key: str, prefix: str = MESSAGE_PREFIX, max_size: int = 10, seed: int = 42) -> DataFrame:

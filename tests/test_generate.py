@@ -38,6 +38,21 @@ def test_matches_brute_force(spark):
         assert all(TOKEN.match(t) for t in r.tokens)
 
 
+def test_missing_and_repeated_keys(spark):
+    """Rows of a repeated key are alike, and a missing key is a key of its own."""
+    rows = random_tokens(spark.createDataFrame([(5,), (None,), (5,), (None,)], "id long"), "id").collect()
+    n = int(hashlib.md5(b"42:n").hexdigest()[:15], 16) % 10
+    digests = [hashlib.md5(f"42:t:{i}".encode()).hexdigest() for i in range(n)]
+    missing = [base36(int(h[:18], 16)) for h in digests]
+    assert [list(r.tokens) for r in rows] == [brute_force(5), missing, brute_force(5), missing]
+
+
+def test_one_digest_for_each_token(spark):
+    """One digest draws the number of tokens and one each token, however often its text needs it."""
+    plan = random_tokens(spark.range(5), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("md5(") == 2
+
+
 def test_independent_of_partitioning(spark):
     a = random_tokens(spark.range(2000).repartition(7), "id")
     b = random_tokens(spark.range(2000).coalesce(1).orderBy(F.desc("id")), "id")
