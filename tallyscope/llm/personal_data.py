@@ -1,9 +1,10 @@
 """Finding and masking personal data: e-mail and IP addresses, payment cards, phone numbers.
 
 Plain patterns with checks (octets, Luhn sums, digit counts) find what is written the usual way. A
-character tagger, trained on labelled spans, reads every text as well and adds what the patterns
-miss: numbers run together, phone numbers without a country code, spelled-out addresses. Pattern
-spans always stay; a tagger span is added where it overlaps none of them.
+character tagger, trained on labelled spans, adds what the patterns miss: numbers run together, phone
+numbers without a country code, spelled-out addresses. It reads every stretch of text in which a span
+can pass the checks of its kind. Pattern spans always stay; a tagger span is added where it overlaps
+none of them.
 
 NULL and empty texts have no spans. Repeated rows are judged alike, each on its own. Other columns
 are passed over, whatever their names (``mask_personal_data`` keeps them as they are).
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyscope.llm.tagger import Tagger, char_classes
+from tallyscope.llm.tagger import DIGIT, Tagger, char_classes
 from tallyscope.llm.text import blocks, map_documents, with_least_hashes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -30,11 +31,13 @@ TRAINING_ROWS, TRAINING_CHARS = 600, 20_000
 TRAINING_WINDOWS, TRAINING_WIDTH = 4000, 96
 
 # Possessive repeats and the look-behind keep long runs of digits linear; they match the same spans.
+# The look-behind stands after the first digit: a pattern that begins with a digit is searched for faster.
 _AT = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
-_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_MARK = re.compile(r"@| dot(?= )")
 
 Span = tuple[int, int, int]  # begin, end, index in KINDS
 
@@ -93,6 +96,16 @@ def _plausible(text: str, kind: int) -> bool:
     return 9 <= n <= 15
 
 
+def telling_places(text: str, classes: np.ndarray) -> np.ndarray:
+    """Places in the text such that whatever is ``_plausible`` holds one of them: every at sign and
+    spelled-out dot, and of the digits each ninth and the first of each third number, as cards and
+    phones have nine digits at least, and an IP address has four numbers (its first may be cut)."""
+    marks = [m.start() for m in _MARK.finditer(text)] if "@" in text or " dot " in text else []
+    digit = classes == DIGIT
+    numbers = np.flatnonzero(digit[1:] > digit[:-1]) + 1  # but for one at the very begin
+    return np.concatenate([np.array(marks, np.int64), np.flatnonzero(digit)[8::9], numbers[2::3]])
+
+
 def invented_span(rng: random.Random) -> tuple[str, int]:
     """A made-up item of personal data in one of many spellings, and its kind."""
     kind = rng.randrange(4)
@@ -159,10 +172,11 @@ def fit_tagger(docs: DataFrame) -> Tagger:
 
 def find_spans(texts: list[str], tagger: Tagger) -> Iterator[tuple[list[Span], list[Span]]]:
     """Of each text: its pattern spans, and all its spans."""
-    for text, tags in zip(texts, tagger.tag([char_classes(t) for t in texts])):
+    classes = [char_classes(t) for t in texts]
+    for text, tags in zip(texts, tagger.tag(classes, list(map(telling_places, texts, classes)))):
         base = pattern_spans(text)
         spans = list(base)
-        edges = np.flatnonzero(np.diff(tags, prepend=0, append=0))
+        edges = np.flatnonzero(np.diff(tags, prepend=0, append=0)) if tags.any() else np.empty(0, np.int64)
         for begin, end in zip(edges.tolist(), edges[1:].tolist()):
             if tags[begin]:
                 inner = text[begin:end].strip()

op6_personal_data: tag only the stretches of text where a span can be

Symptom: Finding personal data took over 700 CPU seconds per GB of documents, nearly all of it in Python.
Evidence: The tagger read every window of every text, 349 s of the 400 s of all tasks. Most of its tags were then dropped, as a span needs an at sign, a spelled-out dot, nine digits or four numbers. Few windows at a time also made the calls per character count for more than the arithmetic.
Fix: The tagger reads the windows that hold a place which every possible span must cover, and follows runs of tags from there into the next windows. It decodes all tags of a character together, and the search for IP addresses starts at digits. Spans are the same as before.
Effect: at 0.6 GB of input CPU 584 -> 283 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4924 -> 1621 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 30.13 -> 30.13 GB, longest task 101 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 288 -> 221 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,11 +16,11 @@ WINDOW, OVERLAP = 256, 64
 BATCH = 2048
 
 _CLASSES = 66
-_OTHER_LETTER, _OTHER, _PAD = 63, 64, 65
+DIGIT, _OTHER_LETTER, _OTHER, _PAD = 27, 63, 64, 65
 _OF_BYTE = np.full(128, _OTHER, np.uint8)
 _OF_BYTE[97:123] = np.arange(26)
 _OF_BYTE[65:91] = 26
-_OF_BYTE[48:58] = 27
+_OF_BYTE[48:58] = DIGIT
 _OF_BYTE[[32, 10]] = 28, 29
 _marks = [c for c in range(33, 127) if not chr(c).isalnum()]
 _OF_BYTE[_marks] = 30 + np.arange(len(_marks))
@@ -166,18 +166,15 @@ class Tagger:
         scores = w["out"][:HIDDEN].T @ _states(x, w["table_f"], w["recur_f"])  # one row of windows per tag
         scores += w["out"][HIDDEN:].T @ _states(x[::-1], w["table_b"], w["recur_b"])[::-1]
         scores += w["bias"].T
-        moves, best = w["moves"], scores[0]
+        moves, best = w["moves"][:, :, None], scores[0]
         origin = np.zeros(scores.shape, np.uint8)
         for t in range(1, len(x)):
-            top = np.empty_like(best)
-            for to in range(self.tags):
-                most, where = best[0] + moves[0, to], origin[t, to]
-                for tag in range(1, self.tags):
-                    other = best[tag] + moves[tag, to]
-                    np.copyto(where, tag, where=other > most)
-                    np.maximum(most, other, out=most)
-                top[to] = most + scores[t, to]
-            best = top
+            most = best[0] + moves[0]  # one row of windows per tag to come
+            for tag in range(1, self.tags):
+                other = best[tag] + moves[tag]
+                np.copyto(origin[t], tag, where=other > most)
+                np.maximum(most, other, out=most)
+            best = most + scores[t]
         tags = np.empty(x.shape, np.uint8)
         tags[-1] = best.argmax(0)
         every = np.arange(x.shape[1])
@@ -185,25 +182,40 @@ class Tagger:
             tags[t - 1] = origin[t, tags[t], every]
         return tags
 
-    def tag(self, texts: list[np.ndarray]) -> list[np.ndarray]:
-        """Tags of each text, given by its character classes."""
-        step, windows, places = WINDOW - OVERLAP, [], []
+    def tag(self, texts: list[np.ndarray], places: list[np.ndarray] | None = None) -> list[np.ndarray]:
+        """Tags of each text, given by its character classes.
+
+        With ``places``, indices into each text, only runs of one tag that hold such a place are sure to
+        be found, each from end to end; windows that no such run can reach are not read and keep tag 0."""
+        step, edge = WINDOW - OVERLAP, OVERLAP // 2
         made = [np.zeros(len(x), np.uint8) for x in texts]
-        for n, x in enumerate(texts):
-            for begin in range(0, max(len(x) - OVERLAP, 1) if len(x) else 0, step):
-                windows.append(x[begin: begin + WINDOW])
-                places.append((n, begin))
-        order = sorted(range(len(windows)), key=lambda k: -len(windows[k]))
-        for at in range(0, len(order), BATCH):
-            part = order[at: at + BATCH]
-            width = len(windows[part[0]])
-            x = np.full((len(part), width), _PAD, np.uint8)
-            for row, k in enumerate(part):
-                x[row, : len(windows[k])] = windows[k]
+        sizes = np.array([len(x) for x in texts], np.int64)
+        counts = np.where(sizes > 0, -(-np.maximum(sizes - OVERLAP, 1) // step), 0)
+        firsts = np.cumsum(counts) - counts
+        text = np.repeat(np.arange(len(texts)), counts)
+        begins = (np.arange(len(text)) - firsts[text]) * step
+        lengths = np.minimum(sizes[text] - begins, WINDOW)
+        # Windows are padded to the longest of as many as go through the network at once.
+        order, widths = np.argsort(-lengths, kind="stable"), np.empty_like(lengths)
+        widths[order] = np.repeat(lengths[order[::BATCH]], BATCH)[: len(order)]
+        wanted, read = np.full(len(text), places is None), np.zeros(len(text), bool)
+        for n, at in enumerate(places or ()):
+            wanted[firsts[n] + np.clip((at - edge) // step, 0, counts[n] - 1)] = True
+        while (wanted & ~read).any():
+            part = order[(wanted & ~read)[order]]
+            part = part[widths[part] == widths[part[0]]][:BATCH]
+            read[part] = True
+            x = np.full((len(part), widths[part[0]]), _PAD, np.uint8)
+            for row, (n, begin, length) in enumerate(zip(text[part], begins[part], lengths[part])):
+                x[row, :length] = texts[n][begin: begin + length]
             tags = self._best(np.ascontiguousarray(x.T)).T
-            for row, k in enumerate(part):
-                n, begin = places[k]
-                skip = OVERLAP // 2 if begin else 0
-                end = len(windows[k]) - (OVERLAP // 2 if begin + WINDOW < len(texts[n]) else 0)
-                made[n][begin + skip: begin + end] = tags[row, skip:end]
+            for row, (k, n, begin, length) in enumerate(zip(part, text[part], begins[part], lengths[part])):
+                before, after = begin > 0, begin + WINDOW < sizes[n]
+                own = tags[row, edge * before: length - edge * after]
+                made[n][begin + edge * before:][: len(own)] = own
+                # A run at the edge may go on in the next window.
+                if before and own[0]:
+                    wanted[k - 1] = True
+                if after and own[-1]:
+                    wanted[k + 1] = True
         return made

@@ -255,6 +255,45 @@ def test_tagger_reads_as_it_was_trained():
     np.testing.assert_allclose(_states(x, weights["table_f"], weights["recur_f"]).transpose(0, 2, 1), trained, atol=1e-5)
 
 
+def _invented_texts(rng: random.Random) -> list[str]:
+    """Made-up texts with made-up items of personal data, single numbers and long stretches without any."""
+    def part(plain: float) -> str:
+        if rng.random() < plain:
+            return rng.choice(["word", "a", "letters", "at", "dot dot", "\u0663\u00e9"])
+        return rng.choice([personal_data.invented_span(rng)[0], str(rng.randrange(10 ** rng.randint(1, 10)))])
+
+    sizes = [(3, 0.5), (12, 0.8), (400, 0.9), (400, 0.99)]
+    return ["", "7", "1 2 3 4", " ", *(" ".join(part(plain) for _ in range(n)) for n, plain in sizes * 40)]
+
+
+def test_spans_are_those_of_reading_every_window():
+    """Taggers with random weights make runs of any length, also over many windows."""
+    texts, found = _invented_texts(random.Random(8)), 0
+    for seed in range(12):
+        tagger = Tagger(len(personal_data.KINDS) + 1, seed)
+        tagger.weights["moves"] += np.eye(tagger.tags, dtype=np.float32) * seed
+        whole = Tagger(tagger.tags, seed)
+        whole.weights, tag = tagger.weights, whole.tag
+        whole.tag = lambda x, places, tag=tag: tag(x)
+        got = list(personal_data.find_spans(texts, tagger))
+        assert got == list(personal_data.find_spans(texts, whole))
+        found += sum(len(spans) > len(base) for base, spans in got)
+    assert found > 20
+
+
+def test_tagger_reads_only_where_a_span_can_be(monkeypatch):
+    read = []
+    best = Tagger._best
+    monkeypatch.setattr(Tagger, "_best", lambda self, x: read.append(x.shape[1]) or best(self, x))
+    tagger = Tagger(len(personal_data.KINDS) + 1)
+    tagger.weights["bias"][0, 0] = 50  # tags nothing, so that no run leads on to other windows
+    plain = "words and the year 2024 " * 100
+    list(personal_data.find_spans(["only words " * 500, "", "words " * 500 + "me at home dot org" + " words" * 500], tagger))
+    assert sum(read) == 1
+    list(personal_data.find_spans([plain], tagger))
+    assert sum(read) > 10
+
+
 def test_tagger_learns_held_out_spans():
     texts = [_prose(k, 120) for k in range(40)]
     tagger = Tagger(len(personal_data.KINDS) + 1)
